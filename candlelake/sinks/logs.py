@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,17 +50,24 @@ def read_transitions(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def save_manifests(manifests: DataFrame, lake: str) -> None:
-    """Replace each listed symbol's manifest (one partition per symbol)."""
+    """Record a new version of each listed symbol's manifest.
+
+    Manifests are appended, never overwritten in place: a job that read the
+    previous versions lazily can still read them after this save, and a stop
+    mid-write leaves the older versions readable. The latest save wins.
+    """
     cols = [c.split(" ", 1)[0] for c in MANIFEST_DDL.split(", ")]
     (
-        manifests.select(*cols).withColumn("symbol", F.col("nse_symbol"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol").parquet(_path(lake, "manifests"))
+        manifests.select(*cols).withColumn("saved_seq", F.lit(time.time_ns()).cast("bigint"))
+        .write.mode("append").parquet(_path(lake, "manifests"))
     )
 
 
 def read_manifests(spark: SparkSession, lake: str) -> DataFrame:
-    return _read_or_empty(spark, _path(lake, "manifests"), MANIFEST_DDL + ", symbol STRING").drop("symbol")
+    """The latest saved manifest of each symbol."""
+    saved = _read_or_empty(spark, _path(lake, "manifests"), MANIFEST_DDL + ", saved_seq BIGINT")
+    latest = saved.groupBy("nse_symbol").agg(F.max("saved_seq").alias("saved_seq"))
+    return saved.join(latest, ["nse_symbol", "saved_seq"], "left_semi").drop("saved_seq")
 
 
 def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
