@@ -156,3 +156,108 @@ def market_sql(spark: SparkSession, data_dir: str, sql: str = MARKET_SQL_EXAMPLE
     inputs = Inputs(spark, data_dir)
     tables = {"futures_lake": inputs.futures, "option_candles": inputs.options, "cash_candles": inputs.candles}
     return run_sql(spark, sql, tables, args if args is not None else {"since": dt.datetime(2024, 7, 1)})
+
+
+# Reference SQL (DuckDB dialect) stating what each query above returns, over the
+# given tables registered as views under their own names. The tests compare the
+# Spark jobs with these on the sample data.
+
+BUSIEST_STOCK_CODE_SQL = """
+SELECT stock_code FROM futures_lake WHERE stock_code IS NOT NULL
+GROUP BY stock_code ORDER BY count(*) DESC, stock_code ASC LIMIT 1
+"""
+
+EXPIRY_BOUNDS_SQL = f"""
+SELECT expiry_date, min(datetime) AS first_transaction, max(datetime) AS last_transaction,
+       count(DISTINCT CAST(datetime AS DATE)) AS total_trading_days
+FROM futures_lake
+WHERE stock_code = ({BUSIEST_STOCK_CODE_SQL})
+GROUP BY expiry_date
+"""
+
+EXPIRY_BOUNDS_ALL_SQL = """
+SELECT stock_code, expiry_date, min(datetime) AS first_transaction, max(datetime) AS last_transaction,
+       count(DISTINCT CAST(datetime AS DATE)) AS total_trading_days
+FROM futures_lake
+GROUP BY stock_code, expiry_date
+"""
+
+CANDLE_COUNT_SQL = "SELECT count(*) AS candle_count FROM futures_lake"
+
+SCAN_LAKE_SQL = """
+SELECT datetime, stock_code, exchange_code, product_type, expiry_date, open, high, low, close, volume, open_interest
+FROM futures_lake
+"""
+
+CONFORM_FUTURES_SQL = """
+SELECT datetime, CAST(datetime AS DATE) AS trade_date, stock_code AS underlying, exchange_code AS exchange,
+       expiry_date, open, high, low, close, volume, open_interest,
+       TIMESTAMP '2025-07-01 00:00:00' AS ingested_at
+FROM futures_lake
+"""
+
+CONFORM_OPTIONS_SQL = """
+SELECT datetime, trade_date, underlying, exchange, expiry_date, strike_price, option_type,
+       open, high, low, close, volume, open_interest, ingested_at
+FROM option_candles
+"""
+
+DEFAULT_CHAIN_SQL = """
+SELECT expiry_date FROM option_candles WHERE underlying = 'VARNA50' AND expiry_date IS NOT NULL
+GROUP BY expiry_date ORDER BY count(*) DESC, expiry_date ASC LIMIT 1
+"""
+
+OPTION_CHAIN_SQL = f"""
+SELECT datetime, strike_price, option_type, close, volume, open_interest
+FROM option_candles
+WHERE underlying = 'VARNA50' AND expiry_date = ({DEFAULT_CHAIN_SQL})
+ORDER BY datetime NULLS LAST, strike_price NULLS LAST, option_type NULLS LAST
+"""
+
+OPTION_CLOSE_PIVOT_SQL = f"""
+SELECT datetime, strike_price, option_type, avg(close) AS mean_close
+FROM option_candles
+WHERE underlying = 'VARNA50' AND expiry_date = ({DEFAULT_CHAIN_SQL})
+  AND close IS NOT NULL AND NOT isnan(close)
+  AND datetime IS NOT NULL AND strike_price IS NOT NULL AND option_type IS NOT NULL
+GROUP BY datetime, strike_price, option_type
+"""
+
+DUPLICATE_CANDLES_SQL = """
+SELECT nse_symbol, datetime, sum(n) AS copies, count(*) AS versions
+FROM (
+    SELECT nse_symbol, datetime, open, high, low, close, volume, "count", count(*) AS n
+    FROM cash_candles
+    GROUP BY nse_symbol, datetime, open, high, low, close, volume, "count"
+)
+GROUP BY nse_symbol, datetime
+HAVING sum(n) > 1
+"""
+
+MISFILED_CANDLES_SQL = """
+WITH dated AS (
+    SELECT source_path, trade_date,
+           try_cast(regexp_extract(source_path, '(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$', 1) || '-' ||
+                    regexp_extract(source_path, '(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$', 2) || '-' ||
+                    regexp_extract(source_path, '(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$', 3) AS DATE) AS path_date
+    FROM cash_candles
+)
+SELECT source_path, trade_date,
+       regexp_replace(regexp_extract(source_path, '([^/]*)$', 1), '\\.parquet$', '') AS nse_symbol,
+       path_date, count(*) AS row_count
+FROM dated
+WHERE trade_date IS DISTINCT FROM path_date
+GROUP BY source_path, trade_date, path_date
+"""
+
+INTRADAY_PAGES_SQL = """
+WITH spans AS (
+    SELECT stock_code, expiry_date, min(datetime) AS s, max(datetime) AS e
+    FROM futures_lake GROUP BY stock_code, expiry_date
+)
+SELECT stock_code, expiry_date, CAST(n AS INTEGER) AS page_no,
+       s + n * INTERVAL 1000 MINUTE AS page_start,
+       least(s + (n + 1) * INTERVAL 1000 MINUTE, e) AS page_end
+FROM spans, range(0, CAST(ceil(epoch(e - s) / 60000.0) AS BIGINT)) AS t(n)
+WHERE s < e
+"""
