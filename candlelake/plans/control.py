@@ -199,3 +199,21 @@ def current_state(spark: SparkSession, data_dir: str, as_of: dt.datetime = S.DEF
 def reconcile_input(spark: SparkSession, data_dir: str, **range_args) -> tuple[DataFrame, DataFrame]:
     """(ok ranges, manifests) for reconciling needed ranges with stored manifests."""
     return starts(spark, data_dir, **range_args), Inputs(spark, data_dir).manifests
+
+
+# Reference SQL (DuckDB dialect) for the control-table queries that need no
+# date-text parsing, over the given tables registered under their own names.
+
+SYMBOL_CASE_CONFLICTS_SQL = """
+SELECT translate(nse_symbol, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS folded,
+       count(*) AS variants, list_sort(list(nse_symbol COLLATE "C")) AS symbols
+FROM symbol_master WHERE nse_symbol IS NOT NULL
+GROUP BY folded HAVING count(*) > 1
+"""
+
+LOAD_MANIFESTS_SQL = """
+SELECT nse_symbol, breeze_code, from_date, to_date,
+       coalesce(fetched_files, CAST([] AS VARCHAR[])) AS fetched_files,
+       coalesce(uploaded_files, CAST([] AS VARCHAR[])) AS uploaded_files
+FROM sync_manifests
+"""

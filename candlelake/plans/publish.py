@@ -139,3 +139,98 @@ def relayout_table(spark: SparkSession, data_dir: str, lake: str | None = None,
     rows = Inputs(spark, data_dir).candles.select(*CASH_COLUMNS)
     target = G.relayout(spark, rows, T.CASH, lake, version)
     return T.read_written(spark, T.CASH, target)
+
+
+# Reference SQL (DuckDB dialect) stating what the publishing queries return, over
+# the given tables registered as views under their own names. The tests compare
+# the Spark jobs with these on the sample data.
+
+STAGED_INVENTORY_SQL = """
+WITH listed AS (SELECT path, max(length) AS length FROM staged_files GROUP BY path),
+counts AS (SELECT source_path, count(*) AS n FROM cash_candles GROUP BY source_path)
+SELECT l.path,
+       try_cast(regexp_extract(l.path, '(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$', 1) || '-' ||
+                regexp_extract(l.path, '(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$', 2) || '-' ||
+                regexp_extract(l.path, '(\\d{4})/(\\d{2})/(\\d{2})/[^/]*$', 3) AS DATE) AS trade_date,
+       regexp_replace(regexp_extract(l.path, '([^/]*)$', 1), '\\.parquet$', '') AS nse_symbol,
+       coalesce(c.n, 0) AS row_count, l.length
+FROM listed l LEFT JOIN counts c ON c.source_path = l.path
+"""
+
+ORPHAN_STAGED_FILES_SQL = """
+WITH listed AS (SELECT path, max(length) AS length FROM staged_files GROUP BY path),
+fetched AS (SELECT DISTINCT unnest(fetched_files) AS path FROM sync_manifests),
+counts AS (SELECT source_path, count(*) AS n FROM cash_candles GROUP BY source_path)
+SELECT l.path, coalesce(c.n, 0) AS row_count, l.length
+FROM listed l LEFT JOIN counts c ON c.source_path = l.path
+WHERE l.path NOT IN (SELECT path FROM fetched WHERE path IS NOT NULL)
+"""
+
+COMMITTED_SOURCES_SQL = """
+WITH cash AS (SELECT summary FROM snapshot_summaries WHERE table_name = 'cash.ohlcv'),
+single AS (SELECT summary['source_path'] AS p FROM cash),
+lists AS (SELECT summary['source_paths'] AS v FROM cash),
+parsed AS (
+    SELECT unnest(from_json(v, '["VARCHAR"]')) AS p FROM lists
+    WHERE v IS NOT NULL AND v <> '' AND json_valid(v) AND json_type(v) = 'ARRAY'
+)
+SELECT DISTINCT p AS source_path FROM (SELECT p FROM single UNION ALL SELECT p FROM parsed)
+WHERE p IS NOT NULL AND p <> ''
+"""
+
+SYNCED_ROW_COUNTS_SQL = """
+WITH files AS (SELECT DISTINCT nse_symbol, unnest(fetched_files) AS path FROM sync_manifests),
+counts AS (SELECT source_path, count(*) AS n FROM cash_candles GROUP BY source_path),
+per_symbol AS (
+    SELECT f.nse_symbol, sum(coalesce(c.n, 0)) AS n
+    FROM files f LEFT JOIN counts c ON c.source_path = f.path GROUP BY f.nse_symbol
+)
+SELECT m.nse_symbol, CAST(coalesce(p.n, 0) AS BIGINT) AS row_count
+FROM sync_manifests m LEFT JOIN per_symbol p ON p.nse_symbol = m.nse_symbol
+"""
+
+SCAN_STAGED_SQL = """
+SELECT datetime, trade_date, nse_symbol, exchange_code, product_type, open, high, low, close, volume, "count",
+       ingested_at, source_path
+FROM cash_candles
+WHERE source_path IN (SELECT unnest(fetched_files) FROM sync_manifests)
+"""
+
+CLASSIFY_UPLOADS_SQL = f"""
+WITH committed AS ({COMMITTED_SOURCES_SQL}),
+fetched AS (SELECT DISTINCT nse_symbol, unnest(fetched_files) AS path FROM sync_manifests),
+counts AS (SELECT source_path, count(*) AS n FROM cash_candles GROUP BY source_path),
+staged AS (SELECT DISTINCT path FROM staged_files)
+SELECT f.nse_symbol, f.path, coalesce(c.n, 0) AS row_count,
+       CASE WHEN s.path IS NULL THEN 'missing'
+            WHEN coalesce(list_contains(m.uploaded_files, f.path), false) THEN 'uploaded'
+            WHEN coalesce(c.n, 0) = 0 THEN 'empty'
+            WHEN k.source_path IS NOT NULL THEN 'committed'
+            ELSE 'pending' END AS status
+FROM fetched f
+JOIN sync_manifests m ON m.nse_symbol = f.nse_symbol
+LEFT JOIN counts c ON c.source_path = f.path
+LEFT JOIN staged s ON s.path = f.path
+LEFT JOIN committed k ON k.source_path = f.path
+WHERE f.path IS NOT NULL
+"""
+
+UPLOAD_STATUS_COUNTS_SQL = f"""
+WITH classified AS ({CLASSIFY_UPLOADS_SQL})
+SELECT m.nse_symbol,
+       count(c.status) FILTER (WHERE c.status = 'missing') AS missing,
+       count(c.status) FILTER (WHERE c.status = 'uploaded') AS uploaded,
+       count(c.status) FILTER (WHERE c.status = 'empty') AS empty,
+       count(c.status) FILTER (WHERE c.status = 'committed') AS committed,
+       count(c.status) FILTER (WHERE c.status = 'pending') AS pending,
+       count(c.status) AS total
+FROM sync_manifests m LEFT JOIN classified c ON c.nse_symbol = m.nse_symbol
+GROUP BY m.nse_symbol
+"""
+
+LOAD_BATCHES_SQL = f"""
+WITH classified AS ({CLASSIFY_UPLOADS_SQL})
+SELECT nse_symbol, path,
+       CAST((row_number() OVER (PARTITION BY nse_symbol ORDER BY path COLLATE "C") - 1) // 25 AS INTEGER) AS batch_no
+FROM classified WHERE status = 'pending'
+"""
