@@ -59,6 +59,33 @@ def missing_chunks(chunks: DataFrame, manifests: DataFrame, staged_files: DataFr
     )
 
 
+def planned_days(candidates: DataFrame, ranges: DataFrame, manifests: DataFrame, staged_files: DataFrame,
+                 chunk_days: int = 1) -> DataFrame:
+    """The candidate symbol-days that fall in a missing request chunk of their symbol's range.
+
+    ``candidates`` holds (nse_symbol, trade_date), e.g. the days landed
+    responses cover; ``ranges`` the ok ranges. Each candidate finds its chunk
+    arithmetically, so only the chunks that candidates touch are expanded to
+    days, never every symbol's whole range. Equals the days of
+    ``missing_chunks(date_chunks(ranges))`` that are among the candidates.
+    """
+    if chunk_days < 1:
+        raise ValueError("chunk_days must be >= 1")
+    n = int(chunk_days)
+    placed = (
+        candidates.select("nse_symbol", "trade_date").distinct()
+        .join(ranges.where(F.col("from_date") <= F.col("to_date")).select("nse_symbol", "from_date", "to_date"),
+              "nse_symbol")
+        .where(F.col("trade_date").between(F.col("from_date"), F.col("to_date")))
+        .withColumn("chunk_start",
+                    F.date_add("from_date", (F.floor(F.datediff("trade_date", "from_date") / n) * n).cast("int")))
+        .withColumn("chunk_end", F.least(F.date_add("chunk_start", n - 1), F.col("to_date")))
+    )
+    chunks = placed.select("nse_symbol", "chunk_start", "chunk_end").distinct()
+    missing = missing_chunks(chunks, manifests, staged_files)
+    return placed.join(missing, ["nse_symbol", "chunk_start"], "left_semi").select("nse_symbol", "trade_date")
+
+
 def request_table(missing: DataFrame, symbols: DataFrame) -> DataFrame:
     """The broker request for each missing chunk; the ``Z`` is a literal, no zone conversion."""
     codes = symbols.select("nse_symbol", F.col("breeze_code").alias("stock_code"))

@@ -26,30 +26,33 @@ from candlelake.sinks import staging as G
 from candlelake.sinks import tables as T
 from candlelake.sources import files as SF
 from candlelake.sources.control import load_manifests
+from candlelake.session import materialize, work_dir
 
 DEFAULT_AS_OF = S.DEFAULT_AS_OF
 
 
-def planned_chunks(inputs: Inputs, allow_large: bool = True, chunk_days: int = 1,
-                   target_to_date: dt.date = S.DEFAULT_TARGET) -> DataFrame:
-    """Missing request chunks of every due symbol (the request table's chunks)."""
+def ok_ranges(inputs: Inputs, allow_large: bool = True,
+              target_to_date: dt.date = S.DEFAULT_TARGET) -> DataFrame:
+    """The needed range of every due symbol whose range check passes."""
     due = S.due_symbols(inputs.symbols, inputs.states, target_to_date)
     ranges = S.sync_ranges(due, S.lookup_state(inputs.symbols, inputs.states), inputs.symbols, target_to_date)
-    ok = S.check_ranges(ranges, allow_large=allow_large).where(F.col("outcome") == "ok")
-    return B.missing_chunks(B.date_chunks(ok, chunk_days), inputs.manifests, inputs.staged_files)
+    return S.check_ranges(ranges, allow_large=allow_large).where(F.col("outcome") == "ok")
 
 
-def _planned_days(chunks: DataFrame) -> DataFrame:
-    return chunks.select("nse_symbol", F.explode(F.sequence("chunk_start", "chunk_end")).alias("trade_date")).distinct()
+def fetch(inputs: Inputs, lake: str, staged_at: dt.datetime, allow_large: bool = True, chunk_days: int = 1,
+          target_to_date: dt.date = S.DEFAULT_TARGET) -> tuple[DataFrame, DataFrame]:
+    """Stage the planned days from the latest accepted responses; returns (rows, days).
 
-
-def fetch(inputs: Inputs, lake: str, staged_at: dt.datetime, **plan_args) -> tuple[DataFrame, DataFrame]:
-    """Stage the planned days from the latest accepted responses; returns (rows, days)."""
-    rows, requests = latest_rows(inputs)
+    A day is planned when it lies in a request chunk still to fetch; only the
+    days responses cover are checked.
+    """
+    rows, requests = latest_rows(inputs, lake=lake)
     days = G.staged_days(rows, requests)
-    wanted = _planned_days(planned_chunks(inputs, **plan_args))
-    days = days.join(wanted, ["nse_symbol", "trade_date"], "left_semi")
-    rows = rows.join(wanted, ["nse_symbol", "trade_date"], "left_semi").select(*CASH_COLUMNS)
+    ranges = ok_ranges(inputs, allow_large, target_to_date)
+    wanted = B.planned_days(days, ranges, inputs.manifests, inputs.staged_files, chunk_days)
+    days = materialize(days.join(wanted, ["nse_symbol", "trade_date"], "left_semi"),
+                       f"{work_dir(inputs.spark, lake)}/planned_days")
+    rows = rows.join(days.select("nse_symbol", "trade_date"), ["nse_symbol", "trade_date"], "left_semi")
     G.write_staged(rows, days, lake, staged_at)
     L.save_manifests(add_fetched(inputs.manifests, days, inputs.symbols), lake)
     return rows, days

@@ -66,3 +66,28 @@ def lake_dir(spark: SparkSession, data_dir: str) -> str:
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def work_dir(spark: SparkSession, lake: str) -> str:
+    """Folder for intermediate tables one job writes to cut its lineage.
+
+    Under the cluster's shared ``spark.checkpoint.dir`` when it is set, else
+    under the job's own lake folder; one sub-folder per lake, so concurrent
+    runs never share intermediates.
+    """
+    shared = checkpoint_dir(spark)
+    if shared:
+        digest = hashlib.sha1(lake.rstrip("/").encode()).hexdigest()[:12]
+        return f"{shared.rstrip('/')}/candlelake-work/{digest}"
+    return f"{lake.rstrip('/')}/_work"
+
+
+def materialize(frame, path: str):
+    """Write ``frame`` once to ``path`` and return a frame reading it back.
+
+    Later actions read the written files instead of recomputing the plan, so
+    expensive steps (JSON parsing, normalizing) run once per job, and a lost
+    executor recomputes only from the files, not from the raw input.
+    """
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

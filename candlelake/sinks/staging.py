@@ -106,21 +106,37 @@ def replace_symbol_days(published: DataFrame, replacement: DataFrame, keys: Data
 def write_replaced_days(spark: SparkSession, replacement: DataFrame, keys: DataFrame, lake: str) -> None:
     """Overwrite only the replaced symbol-day partitions of the cash table.
 
-    Keys with rows are written by dynamic partition overwrite. Keys left with
-    no rows are cleared by an empty static overwrite of their partition; their
-    list is the emptied part of ``keys``, a control list, not candle data.
+    Keys with rows are written by dynamic partition overwrite. A key left
+    with no rows is cleared by an empty static overwrite of its partition, but
+    only when the table holds that partition: a day that had published rows
+    and now has none is a rare correction, so the list of such partitions is
+    a short control list (empty in the usual run), never candle data.
     """
     path = T.table_location(lake, T.CASH)
     k = keys.select("nse_symbol", "trade_date").distinct()
     rows = replacement.join(k, ["nse_symbol", "trade_date"], "left_semi")
     T.write_table(rows, T.CASH, path, mode="overwrite")
-    emptied = k.join(rows.select("nse_symbol", "trade_date").distinct(), ["nse_symbol", "trade_date"], "left_anti")
+    # Read after the write: partitions of emptied keys were not touched by it.
+    emptied = (
+        k.join(rows.select("nse_symbol", "trade_date").distinct(), ["nse_symbol", "trade_date"], "left_anti")
+        .join(_table_partitions(spark, path), ["nse_symbol", "trade_date"], "left_semi")
+    )
     empty = spark.createDataFrame([], CASH_DDL).drop("trade_date", "nse_symbol")
     for key in emptied.toLocalIterator():
         part = f"{path}/trade_date={key['trade_date'].isoformat()}/nse_symbol={key['nse_symbol']}"
         empty.write.mode("overwrite").parquet(part)
 
 
+def _table_partitions(spark: SparkSession, path: str) -> DataFrame:
+    """(nse_symbol, trade_date) of the partitions the cash table at ``path`` holds."""
+    try:
+        return spark.read.schema(CASH_DDL).parquet(path).select("nse_symbol", "trade_date").distinct()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], "nse_symbol STRING, trade_date DATE")
+        raise
+
+
 def relayout(spark: SparkSession, rows: DataFrame, spec: T.TableSpec, lake: str, version: str) -> str:
     """Rewrite ``rows`` to a new location in the spec's layout and point the table at it.
 
