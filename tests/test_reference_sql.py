@@ -62,3 +62,13 @@ def test_cluster_candles_is_in_table_order(spark, sample_dir):
         return tuple((v is None, v) for v in r)
 
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+def test_wide_pivot_holds_exactly_the_pivot_cells(spark, sample_dir):
+    cells = market.option_close_pivot(spark, sample_dir)
+    wide = market.option_close_wide(spark, sample_dir)
+    assert all("." not in c for c in wide.columns)
+    labels = [c for c in wide.columns if c != "datetime"]
+    filled = sum(1 for row in wide.collect() for c in labels if row[c] is not None)
+    assert filled == cells.count()
+    assert wide.count() == cells.select("datetime").distinct().count()
