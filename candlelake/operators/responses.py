@@ -213,6 +213,8 @@ def with_candles(responses: DataFrame, ingested_at: dt.datetime = DEFAULT_INGEST
     Only accepted responses get candles; ``bad_record`` is true when any of
     them cannot be read, which rejects the whole response.
     """
+    if {"candles", "bad_record"} <= set(responses.columns):
+        return responses
     checked = responses if "reject_reason" in responses.columns else with_checks(responses)
     return checked.withColumn(
         "candles",
@@ -220,6 +222,19 @@ def with_candles(responses: DataFrame, ingested_at: dt.datetime = DEFAULT_INGEST
     ).withColumn("bad_record", F.coalesce(F.exists("candles", lambda c: c["reason"].isNotNull()), F.lit(False)))
 
 
+def typed_responses(responses: DataFrame, ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
+    """Responses with their checks and typed candles, parsed once; the payload kept only when rejected.
+
+    The result holds no VARIANT column, so it can be written once and read
+    back by every later step of a job instead of parsing the JSON again.
+    """
+    return with_candles(responses, ingested_at).select(
+        *[c for c in responses.columns if c != "payload"],
+        F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"),
+        "reject_reason", "candles", "bad_record",
+    )
+
+
 def _explode_if(condition: Column) -> Column:
     """Explode ``candles`` of the rows meeting ``condition``.
 

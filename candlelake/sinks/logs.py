@@ -38,6 +38,13 @@ def write_rejects(rejects: DataFrame, lake: str, job: str) -> None:
     )
 
 
+def read_rejects(spark: SparkSession, lake: str, job: str) -> DataFrame:
+    """The rejects one job wrote, with ``job`` first as in the table."""
+    cols = [c.split(" ", 1)[0] for c in REJECT_DDL.split(", ")]
+    rejects = _read_or_empty(spark, _path(lake, "rejects"), REJECT_DDL)
+    return rejects.where(F.col("job") == job).select(*cols)
+
+
 def append_transitions(transitions: DataFrame, lake: str) -> None:
     """Append state transitions; the current state is their fold."""
     transitions.write.mode("append").parquet(_path(lake, "state_transitions"))
