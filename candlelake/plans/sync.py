@@ -97,8 +97,7 @@ def publish(inputs: Inputs, lake: str, manifests: DataFrame, staged_files: DataF
     rows = rows.select(*CASH_COLUMNS)
     T.ensure_table(inputs.spark, lake, T.CASH)
     if replace:
-        keys = rows.select("nse_symbol", "trade_date").distinct()
-        G.write_replaced_days(inputs.spark, rows, keys, lake)
+        G.write_replaced_days(inputs.spark, rows, None, lake)
         lineage = U.load_lineage(batches, "overwrite")
     else:
         G.append_rows(rows, T.CASH, lake)

@@ -103,16 +103,20 @@ def replace_symbol_days(published: DataFrame, replacement: DataFrame, keys: Data
     return kept.select(*CASH_COLUMNS).unionByName(inside.select(*CASH_COLUMNS)), rejected
 
 
-def write_replaced_days(spark: SparkSession, replacement: DataFrame, keys: DataFrame, lake: str) -> None:
+def write_replaced_days(spark: SparkSession, replacement: DataFrame, keys: DataFrame | None, lake: str) -> None:
     """Overwrite only the replaced symbol-day partitions of the cash table.
 
-    Keys with rows are written by dynamic partition overwrite. A key left
+    ``keys`` None means the replaced keys are exactly those of the rows, so
+    no key can be left empty. Keys with rows are written by dynamic partition overwrite. A key left
     with no rows is cleared by an empty static overwrite of its partition, but
     only when the table holds that partition: a day that had published rows
     and now has none is a rare correction, so the list of such partitions is
     a short control list (empty in the usual run), never candle data.
     """
     path = T.table_location(lake, T.CASH)
+    if keys is None:
+        T.write_table(replacement, T.CASH, path, mode="overwrite")
+        return
     k = keys.select("nse_symbol", "trade_date").distinct()
     rows = replacement.join(k, ["nse_symbol", "trade_date"], "left_semi")
     T.write_table(rows, T.CASH, path, mode="overwrite")
