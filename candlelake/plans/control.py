@@ -217,3 +217,204 @@ SELECT nse_symbol, breeze_code, from_date, to_date,
        coalesce(uploaded_files, CAST([] AS VARCHAR[])) AS uploaded_files
 FROM sync_manifests
 """
+
+
+# Reference SQL (DuckDB dialect) for the typed control tables and the planning
+# queries built on them, over the given tables registered under their own names.
+# The date rules are restated once as an expression over a stripped text column.
+
+_MONTHS_SQL = "['JAN', 'FEB', 'MAR', 'APR', 'MAY', 'JUN', 'JUL', 'AUG', 'SEP', 'OCT', 'NOV', 'DEC']"
+_YMD_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_DMY4_RE = r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})$"
+_DMY2_RE = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
+_YMD_HMS_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+_ISO_RE = (
+    r"^(\d{4})-?(\d{2})-?(\d{2})(?:[Tt ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?)?"
+    r"(?:[Zz]|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:[.,]\d+)?)?)?)?$"
+)
+
+
+def _g(t: str, pattern: str, i: int) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({t}, '{pattern}', {i}), '') AS INTEGER)"
+
+
+def _stripped_sql(c: str) -> str:
+    return rf"regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+
+
+def _timestamp_sql(t: str) -> str:
+    """Wall-clock timestamp of stripped text ``t`` by the timestamp rules."""
+    p, q = _YMD_HMS_RE, _ISO_RE
+    frac = f"CAST(rpad(substr(regexp_extract({t}, '{q}', 7), 1, 6), 6, '0') AS INTEGER)"
+    return (
+        f"coalesce("
+        f"CASE WHEN regexp_matches({t}, '{p}') THEN try(make_timestamp({_g(t, p, 1)}, {_g(t, p, 2)}, {_g(t, p, 3)}, "
+        f"{_g(t, p, 4)}, {_g(t, p, 5)}, CAST({_g(t, p, 6)} AS DOUBLE))) END, "
+        f"CASE WHEN regexp_matches({t}, '{q}') THEN try(make_timestamp({_g(t, q, 1)}, {_g(t, q, 2)}, {_g(t, q, 3)}, "
+        f"coalesce({_g(t, q, 4)}, 0), coalesce({_g(t, q, 5)}, 0), "
+        f"coalesce({_g(t, q, 6)}, 0) + coalesce({frac}, 0) / 1000000.0)) END)"
+    )
+
+
+def _date_sql(t: str) -> str:
+    """Date of stripped text ``t`` by the date rules."""
+    a, b, c = _YMD_RE, _DMY4_RE, _DMY2_RE
+    yy = _g(t, c, 3)
+    return (
+        f"coalesce("
+        f"CASE WHEN regexp_matches({t}, '{a}') THEN try(make_date({_g(t, a, 1)}, {_g(t, a, 2)}, {_g(t, a, 3)})) END, "
+        f"CASE WHEN regexp_matches({t}, '{b}') THEN try(make_date({_g(t, b, 3)}, "
+        f"NULLIF(list_position({_MONTHS_SQL}, upper(regexp_extract({t}, '{b}', 2))), 0), {_g(t, b, 1)})) END, "
+        f"CASE WHEN regexp_matches({t}, '{c}') THEN try(make_date(CASE WHEN {yy} >= 69 THEN 1900 + {yy} "
+        f"ELSE 2000 + {yy} END, NULLIF(list_position({_MONTHS_SQL}, upper(regexp_extract({t}, '{c}', 2))), 0), "
+        f"{_g(t, c, 1)})) END, "
+        f"CAST({_timestamp_sql(t)} AS DATE))"
+    )
+
+
+def _blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR {_stripped_sql(c)} = '')"
+
+
+def _typed_date_sql(c: str) -> str:
+    return f"CASE WHEN NOT {_blank_sql(c)} THEN {_date_sql(_stripped_sql(c))} END"
+
+
+def _typed_time_sql(c: str) -> str:
+    return f"CASE WHEN NOT {_blank_sql(c)} THEN {_timestamp_sql(_stripped_sql(c))} END"
+
+
+LOAD_SYMBOLS_SQL = f"""
+SELECT nse_symbol, breeze_code, nse_company_name, {_typed_date_sql("listing_date")} AS listing_date, isin
+FROM symbol_master
+WHERE nse_symbol IS NOT NULL AND nse_symbol <> '' AND breeze_code IS NOT NULL AND breeze_code <> ''
+  AND ({_blank_sql("listing_date")} OR {_date_sql(_stripped_sql("listing_date"))} IS NOT NULL)
+"""
+
+LOAD_SYNC_STATE_SQL = f"""
+SELECT DISTINCT market_type, nse_symbol, status,
+       {_typed_date_sql("from_date")} AS from_date, {_typed_date_sql("to_date")} AS to_date,
+       row_count, local_path, r2_prefix, error,
+       {_typed_time_sql("started_at")} AS started_at, {_typed_time_sql("completed_at")} AS completed_at,
+       {_typed_time_sql("updated_at")} AS updated_at
+FROM sync_states
+WHERE nse_symbol IS NOT NULL AND market_type IN ('cash', 'futures', 'options')
+  AND status IN ('in_progress', 'completed', 'failed')
+  AND ({_blank_sql("from_date")} OR {_date_sql(_stripped_sql("from_date"))} IS NOT NULL)
+  AND ({_blank_sql("to_date")} OR {_date_sql(_stripped_sql("to_date"))} IS NOT NULL)
+  AND ({_blank_sql("started_at")} OR {_timestamp_sql(_stripped_sql("started_at"))} IS NOT NULL)
+  AND ({_blank_sql("completed_at")} OR {_timestamp_sql(_stripped_sql("completed_at"))} IS NOT NULL)
+  AND ({_blank_sql("updated_at")} OR {_timestamp_sql(_stripped_sql("updated_at"))} IS NOT NULL)
+"""
+
+_UPPER_SQL = "translate({}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+_TYPED_CTES = f"""
+symbols AS ({LOAD_SYMBOLS_SQL}),
+states AS ({LOAD_SYNC_STATE_SQL}),
+cash AS (SELECT * FROM states WHERE market_type = 'cash'),
+due AS (
+    SELECT s.nse_symbol, s.breeze_code, c.status, c.to_date
+    FROM symbols s LEFT JOIN cash c ON c.nse_symbol = s.nse_symbol
+    WHERE c.nse_symbol IS NULL OR c.status <> 'completed' OR c.to_date IS NULL OR c.to_date < DATE '2025-06-30'
+),
+folded_state AS (
+    SELECT {_UPPER_SQL.format("nse_symbol")} AS folded,
+           arg_min(struct_pack(state_symbol := nse_symbol, status := status, from_date := from_date,
+                               to_date := to_date), nse_symbol) AS s
+    FROM cash GROUP BY folded
+),
+looked AS (
+    SELECT m.nse_symbol, f.s.state_symbol AS state_symbol, f.s.status AS status, f.s.from_date AS from_date,
+           f.s.to_date AS to_date
+    FROM symbols m LEFT JOIN folded_state f ON f.folded = {_UPPER_SQL.format("m.nse_symbol")}
+),
+ranges AS (
+    SELECT d.nse_symbol,
+           CASE WHEN l.status = 'completed' AND l.to_date IS NOT NULL THEN CAST(l.to_date + 1 AS DATE)
+                WHEN l.status IN ('in_progress', 'failed') AND l.from_date IS NOT NULL THEN l.from_date
+                WHEN s.listing_date IS NOT NULL THEN greatest(s.listing_date, DATE '2016-01-01') END AS from_date,
+           DATE '2025-06-30' AS to_date
+    FROM due d LEFT JOIN looked l ON l.nse_symbol = d.nse_symbol LEFT JOIN symbols s ON s.nse_symbol = d.nse_symbol
+),
+checked AS (
+    SELECT nse_symbol, from_date, to_date, CAST(to_date - from_date + 1 AS INTEGER) AS day_count,
+           CASE WHEN from_date > to_date THEN 'up_to_date'
+                WHEN to_date - from_date + 1 > 30 THEN 'too_large' ELSE 'ok' END AS outcome
+    FROM ranges WHERE from_date IS NOT NULL
+),
+chunks AS (
+    SELECT nse_symbol, CAST(d AS DATE) AS chunk_start, CAST(d AS DATE) AS chunk_end
+    FROM checked, unnest(generate_series(CAST(from_date AS TIMESTAMP), CAST(to_date AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d)
+    WHERE outcome = 'ok'
+),
+listed AS (SELECT DISTINCT nse_symbol, unnest(fetched_files) AS path FROM sync_manifests),
+staged AS (SELECT DISTINCT path FROM staged_files)
+"""
+
+
+def _cash_path_sql(day: str, symbol: str) -> str:
+    return f"'data/cash/' || strftime({day}, '%Y/%m/%d') || '/' || {symbol} || '.parquet'"
+
+
+def _unfetched_sql(day: str, symbol: str) -> str:
+    path = _cash_path_sql(day, symbol)
+    return (
+        f"NOT EXISTS (SELECT 1 FROM listed l WHERE l.nse_symbol = {symbol} AND l.path = {path}) "
+        f"AND NOT EXISTS (SELECT 1 FROM staged s WHERE s.path = {path})"
+    )
+
+
+DUE_SYMBOLS_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, breeze_code, status, to_date FROM due"
+NEXT_DUE_SYMBOLS_SQL = (
+    f"WITH {_TYPED_CTES} SELECT nse_symbol, breeze_code, CAST(1 AS INTEGER) AS rank "
+    f"FROM due ORDER BY nse_symbol LIMIT 1"
+)
+LOOKUP_STATE_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, state_symbol, status, from_date, to_date FROM looked"
+SYNC_RANGES_SQL = (
+    f"WITH {_TYPED_CTES} SELECT nse_symbol, from_date, to_date, "
+    f"CASE WHEN from_date IS NULL THEN 'no_start_date' ELSE 'ok' END AS flag FROM ranges"
+)
+CHECK_RANGES_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, from_date, to_date, day_count, outcome FROM checked"
+DATE_CHUNKS_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, chunk_start, chunk_end FROM chunks"
+MISSING_CHUNKS_SQL = (
+    f"WITH {_TYPED_CTES} SELECT c.nse_symbol, c.chunk_start, c.chunk_end FROM chunks c "
+    f"WHERE {_unfetched_sql('c.chunk_start', 'c.nse_symbol')}"
+)
+MERGE_COVERAGE_SQL = f"""
+WITH {_TYPED_CTES}
+SELECT m.nse_symbol,
+       CASE WHEN c.status = 'completed' AND c.from_date IS NOT NULL THEN least(c.from_date, m.from_date)
+            ELSE m.from_date END AS coverage_from
+FROM sync_manifests m LEFT JOIN cash c ON c.nse_symbol = m.nse_symbol
+"""
+COVERAGE_GAPS_SQL = f"""
+WITH {_TYPED_CTES},
+days AS (
+    SELECT nse_symbol, CAST(d AS DATE) AS missing_date
+    FROM cash, unnest(generate_series(CAST(from_date AS TIMESTAMP), CAST(to_date AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d)
+    WHERE status = 'completed' AND from_date IS NOT NULL AND to_date IS NOT NULL AND from_date <= to_date
+)
+SELECT d.nse_symbol, d.missing_date FROM days d WHERE {_unfetched_sql('d.missing_date', 'd.nse_symbol')}
+"""
+
+CLEAN_DATE_COLUMNS_SQL = f"""
+WITH texts AS (
+    SELECT listing_date AS raw FROM symbol_master
+    UNION SELECT from_date FROM sync_states
+    UNION SELECT to_date FROM sync_states
+)
+SELECT raw, {_typed_date_sql("raw")} AS parsed,
+       {_blank_sql("raw")} OR {_date_sql(_stripped_sql("raw"))} IS NOT NULL AS ok
+FROM texts WHERE raw IS NOT NULL
+"""
+
+CLEAN_TIMESTAMP_COLUMNS_SQL = f"""
+WITH texts AS (
+    SELECT started_at AS raw FROM sync_states
+    UNION SELECT completed_at FROM sync_states
+    UNION SELECT updated_at FROM sync_states
+)
+SELECT raw, {_typed_time_sql("raw")} AS parsed,
+       {_blank_sql("raw")} OR {_timestamp_sql(_stripped_sql("raw"))} IS NOT NULL AS ok
+FROM texts WHERE raw IS NOT NULL
+"""

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from candlelake.plans import control, market, publish, responses
+from candlelake.plans import backfill, control, market, publish, responses
 from compare import assert_same_rows, duck
 
 CASES = {
@@ -37,6 +37,19 @@ CASES = {
     "symbol_case_conflicts": (control.symbol_case_conflicts, control.SYMBOL_CASE_CONFLICTS_SQL),
     "load_manifests": (control.load_manifests, control.LOAD_MANIFESTS_SQL),
     "scan_responses": (responses.scan_responses, responses.SCAN_RESPONSES_SQL),
+    "load_symbols": (control.load_symbols, control.LOAD_SYMBOLS_SQL),
+    "load_sync_state": (control.load_sync_state, control.LOAD_SYNC_STATE_SQL),
+    "due_symbols": (control.due_symbols, control.DUE_SYMBOLS_SQL),
+    "next_due_symbols": (control.next_due_symbols, control.NEXT_DUE_SYMBOLS_SQL),
+    "lookup_state": (control.lookup_state, control.LOOKUP_STATE_SQL),
+    "sync_ranges": (control.sync_ranges, control.SYNC_RANGES_SQL),
+    "check_ranges": (control.check_ranges, control.CHECK_RANGES_SQL),
+    "date_chunks": (backfill.date_chunks, control.DATE_CHUNKS_SQL),
+    "missing_chunks": (backfill.missing_chunks, control.MISSING_CHUNKS_SQL),
+    "merge_coverage": (control.merge_coverage, control.MERGE_COVERAGE_SQL),
+    "coverage_gaps": (backfill.coverage_gaps, control.COVERAGE_GAPS_SQL),
+    "clean_date_columns": (control.clean_date_columns, control.CLEAN_DATE_COLUMNS_SQL),
+    "clean_timestamp_columns": (control.clean_timestamp_columns, control.CLEAN_TIMESTAMP_COLUMNS_SQL),
 }
 
 
