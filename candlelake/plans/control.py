@@ -418,3 +418,41 @@ SELECT raw, {_typed_time_sql("raw")} AS parsed,
        {_blank_sql("raw")} OR {_timestamp_sql(_stripped_sql("raw"))} IS NOT NULL AS ok
 FROM texts WHERE raw IS NOT NULL
 """
+
+LOOKUP_SYMBOLS_SQL = f"""
+WITH {_TYPED_CTES},
+requests AS (SELECT DISTINCT nse_symbol AS requested FROM sync_states WHERE nse_symbol IS NOT NULL),
+best AS (
+    SELECT {_UPPER_SQL.format("nse_symbol")} AS folded,
+           arg_min(struct_pack(n := nse_symbol, b := breeze_code), nse_symbol) AS m
+    FROM symbols GROUP BY folded
+)
+SELECT r.requested, b.m.n AS nse_symbol, b.m.b AS breeze_code
+FROM requests r JOIN best b ON b.folded = {_UPPER_SQL.format("r.requested")}
+"""
+
+RECONCILE_MANIFESTS_SQL = f"""
+WITH {_TYPED_CTES},
+stored AS (
+    SELECT nse_symbol, from_date AS old_from, to_date AS old_to,
+           coalesce(fetched_files, CAST([] AS VARCHAR[])) AS f, coalesce(uploaded_files, CAST([] AS VARCHAR[])) AS u
+    FROM sync_manifests
+),
+joined AS (
+    SELECT c.nse_symbol, c.from_date AS new_from, c.to_date AS new_to, s.*,
+           CASE WHEN s.nse_symbol IS NULL THEN 'create'
+                WHEN s.old_from = c.from_date AND s.old_to = c.to_date THEN 'reuse'
+                WHEN len(s.f) > 0 AND len(list_filter(s.f, lambda x: NOT list_contains(s.u, x))) = 0 THEN 'reset'
+                WHEN s.old_from <= c.to_date + 1 AND c.from_date <= s.old_to + 1 THEN 'extend'
+                ELSE 'conflict' END AS action
+    FROM checked c LEFT JOIN stored s ON s.nse_symbol = c.nse_symbol
+    WHERE c.outcome = 'ok'
+)
+SELECT nse_symbol, action,
+       CASE WHEN action IN ('create', 'reset') THEN new_from WHEN action = 'extend' THEN least(old_from, new_from)
+            ELSE old_from END AS from_date,
+       CASE WHEN action IN ('create', 'reset') THEN new_to WHEN action = 'extend' THEN greatest(old_to, new_to)
+            ELSE old_to END AS to_date,
+       CAST(CASE WHEN action IN ('create', 'reset') THEN 0 ELSE len(f) END AS INTEGER) AS fetched_count
+FROM joined
+"""

@@ -234,3 +234,51 @@ SELECT nse_symbol, path,
        CAST((row_number() OVER (PARTITION BY nse_symbol ORDER BY path COLLATE "C") - 1) // 25 AS INTEGER) AS batch_no
 FROM classified WHERE status = 'pending'
 """
+
+PUBLISH_GAPS_SQL = f"""
+WITH committed AS ({COMMITTED_SOURCES_SQL}),
+counts AS (SELECT source_path, count(*) AS n FROM cash_candles GROUP BY source_path),
+m AS (
+    SELECT nse_symbol, coalesce(fetched_files, CAST([] AS VARCHAR[])) AS f,
+           coalesce(uploaded_files, CAST([] AS VARCHAR[])) AS u
+    FROM sync_manifests
+),
+paths AS (SELECT DISTINCT nse_symbol, unnest(list_concat(f, u)) AS path FROM m),
+judged AS (
+    SELECT p.nse_symbol, p.path,
+           CASE WHEN list_contains(m.u, p.path) AND coalesce(c.n, 0) > 0 AND k.source_path IS NULL
+                    THEN 'uploaded_not_committed'
+                WHEN list_contains(m.f, p.path) AND k.source_path IS NOT NULL AND NOT list_contains(m.u, p.path)
+                    THEN 'committed_not_uploaded' END AS issue
+    FROM paths p JOIN m ON m.nse_symbol = p.nse_symbol
+    LEFT JOIN counts c ON c.source_path = p.path
+    LEFT JOIN committed k ON k.source_path = p.path
+)
+SELECT nse_symbol, path, issue FROM judged WHERE issue IS NOT NULL
+"""
+
+RECORD_PROGRESS_SQL = f"""
+WITH classified AS ({CLASSIFY_UPLOADS_SQL}),
+found AS (SELECT nse_symbol, list(path) AS p FROM classified WHERE status IN ('empty', 'committed') GROUP BY nse_symbol)
+SELECT m.nse_symbol, m.breeze_code, m.from_date, m.to_date,
+       list_sort(list_distinct(coalesce(m.fetched_files, CAST([] AS VARCHAR[])))) AS fetched_files,
+       list_sort(list_distinct(list_concat(coalesce(m.uploaded_files, CAST([] AS VARCHAR[])),
+                                           coalesce(f.p, CAST([] AS VARCHAR[]))))) AS uploaded_files
+FROM sync_manifests m LEFT JOIN found f ON f.nse_symbol = m.nse_symbol
+"""
+
+LOAD_LINEAGE_SQL = f"""
+WITH classified AS ({CLASSIFY_UPLOADS_SQL}),
+batches AS (
+    SELECT nse_symbol, path, row_count,
+           CAST((row_number() OVER (PARTITION BY nse_symbol ORDER BY path COLLATE "C") - 1) // 25 AS INTEGER) AS batch_no,
+           try_cast(regexp_extract(path, '(\\d{{4}})/(\\d{{2}})/(\\d{{2}})/[^/]*$', 1) || '-' ||
+                    regexp_extract(path, '(\\d{{4}})/(\\d{{2}})/(\\d{{2}})/[^/]*$', 2) || '-' ||
+                    regexp_extract(path, '(\\d{{4}})/(\\d{{2}})/(\\d{{2}})/[^/]*$', 3) AS DATE) AS path_date
+    FROM classified WHERE status = 'pending'
+)
+SELECT nse_symbol, batch_no, min(path_date) AS trade_date_from, max(path_date) AS trade_date_to,
+       CAST(to_json(list(path ORDER BY path COLLATE "C")) AS VARCHAR) AS source_paths, 'append' AS write_mode,
+       count(*) AS file_count, CAST(sum(row_count) AS BIGINT) AS row_count
+FROM batches GROUP BY nse_symbol, batch_no
+"""

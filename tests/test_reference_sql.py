@@ -50,6 +50,11 @@ CASES = {
     "coverage_gaps": (backfill.coverage_gaps, control.COVERAGE_GAPS_SQL),
     "clean_date_columns": (control.clean_date_columns, control.CLEAN_DATE_COLUMNS_SQL),
     "clean_timestamp_columns": (control.clean_timestamp_columns, control.CLEAN_TIMESTAMP_COLUMNS_SQL),
+    "lookup_symbols": (control.lookup_symbols, control.LOOKUP_SYMBOLS_SQL),
+    "reconcile_manifests": (publish.reconcile_manifests, control.RECONCILE_MANIFESTS_SQL),
+    "publish_gaps": (publish.publish_gaps, publish.PUBLISH_GAPS_SQL),
+    "record_progress": (publish.record_progress, publish.RECORD_PROGRESS_SQL),
+    "load_lineage": (publish.load_lineage, publish.LOAD_LINEAGE_SQL),
 }
 
 
