@@ -308,7 +308,7 @@ WHERE nse_symbol IS NOT NULL AND market_type IN ('cash', 'futures', 'options')
 """
 
 _UPPER_SQL = "translate({}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
-_TYPED_CTES = f"""
+TYPED_CONTROL_CTES = f"""
 symbols AS ({LOAD_SYMBOLS_SQL}),
 states AS ({LOAD_SYNC_STATE_SQL}),
 cash AS (SELECT * FROM states WHERE market_type = 'cash'),
@@ -364,31 +364,31 @@ def _unfetched_sql(day: str, symbol: str) -> str:
     )
 
 
-DUE_SYMBOLS_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, breeze_code, status, to_date FROM due"
+DUE_SYMBOLS_SQL = f"WITH {TYPED_CONTROL_CTES} SELECT nse_symbol, breeze_code, status, to_date FROM due"
 NEXT_DUE_SYMBOLS_SQL = (
-    f"WITH {_TYPED_CTES} SELECT nse_symbol, breeze_code, CAST(1 AS INTEGER) AS rank "
+    f"WITH {TYPED_CONTROL_CTES} SELECT nse_symbol, breeze_code, CAST(1 AS INTEGER) AS rank "
     f"FROM due ORDER BY nse_symbol LIMIT 1"
 )
-LOOKUP_STATE_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, state_symbol, status, from_date, to_date FROM looked"
+LOOKUP_STATE_SQL = f"WITH {TYPED_CONTROL_CTES} SELECT nse_symbol, state_symbol, status, from_date, to_date FROM looked"
 SYNC_RANGES_SQL = (
-    f"WITH {_TYPED_CTES} SELECT nse_symbol, from_date, to_date, "
+    f"WITH {TYPED_CONTROL_CTES} SELECT nse_symbol, from_date, to_date, "
     f"CASE WHEN from_date IS NULL THEN 'no_start_date' ELSE 'ok' END AS flag FROM ranges"
 )
-CHECK_RANGES_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, from_date, to_date, day_count, outcome FROM checked"
-DATE_CHUNKS_SQL = f"WITH {_TYPED_CTES} SELECT nse_symbol, chunk_start, chunk_end FROM chunks"
+CHECK_RANGES_SQL = f"WITH {TYPED_CONTROL_CTES} SELECT nse_symbol, from_date, to_date, day_count, outcome FROM checked"
+DATE_CHUNKS_SQL = f"WITH {TYPED_CONTROL_CTES} SELECT nse_symbol, chunk_start, chunk_end FROM chunks"
 MISSING_CHUNKS_SQL = (
-    f"WITH {_TYPED_CTES} SELECT c.nse_symbol, c.chunk_start, c.chunk_end FROM chunks c "
+    f"WITH {TYPED_CONTROL_CTES} SELECT c.nse_symbol, c.chunk_start, c.chunk_end FROM chunks c "
     f"WHERE {_unfetched_sql('c.chunk_start', 'c.nse_symbol')}"
 )
 MERGE_COVERAGE_SQL = f"""
-WITH {_TYPED_CTES}
+WITH {TYPED_CONTROL_CTES}
 SELECT m.nse_symbol,
        CASE WHEN c.status = 'completed' AND c.from_date IS NOT NULL THEN least(c.from_date, m.from_date)
             ELSE m.from_date END AS coverage_from
 FROM sync_manifests m LEFT JOIN cash c ON c.nse_symbol = m.nse_symbol
 """
 COVERAGE_GAPS_SQL = f"""
-WITH {_TYPED_CTES},
+WITH {TYPED_CONTROL_CTES},
 days AS (
     SELECT nse_symbol, CAST(d AS DATE) AS missing_date
     FROM cash, unnest(generate_series(CAST(from_date AS TIMESTAMP), CAST(to_date AS TIMESTAMP), INTERVAL 1 DAY)) AS t(d)
@@ -420,7 +420,7 @@ FROM texts WHERE raw IS NOT NULL
 """
 
 LOOKUP_SYMBOLS_SQL = f"""
-WITH {_TYPED_CTES},
+WITH {TYPED_CONTROL_CTES},
 requests AS (SELECT DISTINCT nse_symbol AS requested FROM sync_states WHERE nse_symbol IS NOT NULL),
 best AS (
     SELECT {_UPPER_SQL.format("nse_symbol")} AS folded,
@@ -432,7 +432,7 @@ FROM requests r JOIN best b ON b.folded = {_UPPER_SQL.format("r.requested")}
 """
 
 RECONCILE_MANIFESTS_SQL = f"""
-WITH {_TYPED_CTES},
+WITH {TYPED_CONTROL_CTES},
 stored AS (
     SELECT nse_symbol, from_date AS old_from, to_date AS old_to,
            coalesce(fetched_files, CAST([] AS VARCHAR[])) AS f, coalesce(uploaded_files, CAST([] AS VARCHAR[])) AS u
@@ -456,3 +456,37 @@ SELECT nse_symbol, action,
        CAST(CASE WHEN action IN ('create', 'reset') THEN 0 ELSE len(f) END AS INTEGER) AS fetched_count
 FROM joined
 """
+
+_MISSING_CTE = f"missing AS (SELECT c.* FROM chunks c WHERE {_unfetched_sql('c.chunk_start', 'c.nse_symbol')})"
+
+REQUEST_TABLE_SQL = f"""
+WITH {TYPED_CONTROL_CTES}, {_MISSING_CTE}
+SELECT m.nse_symbol, m.chunk_start, s.breeze_code AS stock_code, '1minute' AS interval, 'NSE' AS exchange_code,
+       'cash' AS product_type, strftime(m.chunk_start, '%Y-%m-%d') || 'T00:00:00.000Z' AS from_text,
+       strftime(m.chunk_end, '%Y-%m-%d') || 'T23:59:59.000Z' AS to_text
+FROM missing m LEFT JOIN symbols s ON s.nse_symbol = m.nse_symbol
+"""
+
+PLAN_BACKFILL_SQL = f"""
+WITH {TYPED_CONTROL_CTES}, {_MISSING_CTE},
+requests AS (SELECT nse_symbol, count(*) AS n FROM missing GROUP BY nse_symbol)
+SELECT r.nse_symbol, r.from_date, r.to_date,
+       CASE WHEN r.from_date IS NULL THEN 'no_start_date' ELSE c.outcome END AS outcome,
+       CAST(CASE WHEN c.outcome = 'ok' THEN coalesce(q.n, 0) ELSE 0 END AS BIGINT) AS request_count
+FROM ranges r LEFT JOIN checked c ON c.nse_symbol = r.nse_symbol LEFT JOIN requests q ON q.nse_symbol = r.nse_symbol
+"""
+
+MARK_STARTED_SQL = f"""
+WITH {TYPED_CONTROL_CTES},
+started AS (SELECT 'cash' AS market_type, nse_symbol, from_date, to_date FROM checked WHERE outcome = 'ok')
+SELECT coalesce(s.market_type, k.market_type) AS market_type, coalesce(s.nse_symbol, k.nse_symbol) AS nse_symbol,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN 'in_progress' ELSE s.status END AS status,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN k.from_date ELSE s.from_date END AS from_date,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN k.to_date ELSE s.to_date END AS to_date,
+       s.row_count, s.local_path, s.r2_prefix,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN NULL ELSE s.error END AS error,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN TIMESTAMP '2025-07-01 06:00:00' ELSE s.started_at END AS started_at,
+       s.completed_at,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN TIMESTAMP '2025-07-01 06:00:00' ELSE s.updated_at END AS updated_at
+FROM states s FULL JOIN started k ON s.market_type = k.market_type AND s.nse_symbol = k.nse_symbol
+"""

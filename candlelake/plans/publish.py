@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.paths import path_symbol
 from candlelake.operators import uploads as U
-from candlelake.plans.control import classified, committed_cash, reconcile_input
+from candlelake.plans.control import TYPED_CONTROL_CTES, classified, committed_cash, reconcile_input
 from candlelake.plans.inputs import Inputs, fresh_lake
 from candlelake.schemas import CASH_COLUMNS
 from candlelake.sinks import logs as L
@@ -282,3 +282,33 @@ SELECT nse_symbol, batch_no, min(path_date) AS trade_date_from, max(path_date) A
        count(*) AS file_count, CAST(sum(row_count) AS BIGINT) AS row_count
 FROM batches GROUP BY nse_symbol, batch_no
 """
+
+MARK_COMPLETED_SQL = f"""
+WITH {TYPED_CONTROL_CTES},
+classified AS ({CLASSIFY_UPLOADS_SQL}),
+synced AS ({SYNCED_ROW_COUNTS_SQL}),
+done AS (
+    SELECT 'cash' AS market_type, m.nse_symbol,
+           CASE WHEN c.status = 'completed' AND c.from_date IS NOT NULL THEN least(c.from_date, m.from_date)
+                ELSE m.from_date END AS from_date,
+           m.to_date, y.row_count
+    FROM sync_manifests m
+    LEFT JOIN cash c ON c.nse_symbol = m.nse_symbol
+    JOIN synced y ON y.nse_symbol = m.nse_symbol
+    WHERE len(coalesce(m.fetched_files, CAST([] AS VARCHAR[]))) > 0
+      AND NOT EXISTS (SELECT 1 FROM classified x WHERE x.nse_symbol = m.nse_symbol
+                      AND x.status NOT IN ('uploaded', 'empty', 'committed'))
+)
+SELECT coalesce(s.market_type, k.market_type) AS market_type, coalesce(s.nse_symbol, k.nse_symbol) AS nse_symbol,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN 'completed' ELSE s.status END AS status,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN k.from_date ELSE s.from_date END AS from_date,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN k.to_date ELSE s.to_date END AS to_date,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN k.row_count ELSE s.row_count END AS row_count,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN 'data/cash/' || k.nse_symbol ELSE s.local_path END AS local_path,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN NULL ELSE s.r2_prefix END AS r2_prefix,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN NULL ELSE s.error END AS error,
+       s.started_at,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN TIMESTAMP '2025-07-01 06:00:00' ELSE s.completed_at END AS completed_at,
+       CASE WHEN k.nse_symbol IS NOT NULL THEN TIMESTAMP '2025-07-01 06:00:00' ELSE s.updated_at END AS updated_at
+FROM states s FULL JOIN done k ON s.market_type = k.market_type AND s.nse_symbol = k.nse_symbol
+"""

@@ -55,6 +55,10 @@ CASES = {
     "publish_gaps": (publish.publish_gaps, publish.PUBLISH_GAPS_SQL),
     "record_progress": (publish.record_progress, publish.RECORD_PROGRESS_SQL),
     "load_lineage": (publish.load_lineage, publish.LOAD_LINEAGE_SQL),
+    "request_table": (backfill.request_table, control.REQUEST_TABLE_SQL),
+    "plan_backfill": (backfill.plan_backfill, control.PLAN_BACKFILL_SQL),
+    "mark_started": (control.mark_started, control.MARK_STARTED_SQL),
+    "mark_completed": (control.mark_completed, publish.MARK_COMPLETED_SQL),
 }
 
 
