@@ -1,6 +1,6 @@
 """Declared schemas: the given input tables and the tables the jobs write.
 
-Column order is part of each contract; readers always pass a schema and never
+Column order is part of each table definition; readers always pass a schema and never
 infer one, so a symbol such as ``007`` stays text and timestamps stay wall-clock.
 """
 

@@ -14,7 +14,7 @@ def _one_candle(spark, **fields):
     return rows[0] if rows else None
 
 
-def test_reference_record_normalizes(spark):
+def test_sample_record_normalizes(spark):
     row = _one_candle(spark)
     assert row.datetime == dt.datetime(2026, 1, 2, 9, 15)
     assert row.trade_date == dt.date(2026, 1, 2)
