@@ -12,6 +12,7 @@ from candlelake.operators import responses as R
 from candlelake.operators import state as S
 from candlelake.operators import uploads as U
 from candlelake.plans.inputs import Inputs, fresh_lake
+from candlelake.session import materialize, work_dir
 from candlelake.sinks import logs as L
 from candlelake.sources import control as C
 
@@ -150,31 +151,37 @@ def failures(inputs: Inputs) -> DataFrame:
     )
 
 
+def _apply(inputs: Inputs, lake: str | None, transitions: DataFrame, name: str) -> DataFrame:
+    """Append this run's transitions and return the state they lead to.
+
+    The transitions (one row per changed key) are written once to the job's
+    work folder, so the inputs behind them are read and parsed once.
+    """
+    lake = lake or fresh_lake(inputs.spark, inputs.data_dir)
+    written = materialize(transitions, f"{work_dir(inputs.spark, lake)}/{name}")
+    L.append_transitions(written, lake)
+    return S.current_state(S.snapshot_transitions(inputs.states).unionByName(written))
+
+
 def mark_started(spark: SparkSession, data_dir: str, lake: str | None = None,
                  as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after upserting in_progress for every range ready to sync; transitions appended."""
     inputs = Inputs(spark, data_dir)
-    ready = starts(spark, data_dir)
-    L.append_transitions(S.start_transitions(ready, as_of), lake or fresh_lake(spark, data_dir))
-    return S.mark_started(inputs.states, ready, as_of)
+    return _apply(inputs, lake, S.start_transitions(starts(spark, data_dir), as_of), "start_transitions")
 
 
 def mark_completed(spark: SparkSession, data_dir: str, lake: str | None = None,
                    as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after upserting completed for fully accounted manifests; transitions appended."""
     inputs = Inputs(spark, data_dir)
-    done = completions(inputs)
-    L.append_transitions(S.complete_transitions(done, as_of), lake or fresh_lake(spark, data_dir))
-    return S.mark_completed(inputs.states, done, as_of)
+    return _apply(inputs, lake, S.complete_transitions(completions(inputs), as_of), "complete_transitions")
 
 
 def mark_failed(spark: SparkSession, data_dir: str, lake: str | None = None,
                 as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after marking existing rows of symbols with rejected responses failed."""
     inputs = Inputs(spark, data_dir)
-    failed = failures(inputs)
-    L.append_transitions(S.fail_transitions(failed, as_of), lake or fresh_lake(spark, data_dir))
-    return S.mark_failed(inputs.states, failed, as_of)
+    return _apply(inputs, lake, S.fail_transitions(failures(inputs), as_of), "fail_transitions")
 
 
 def state_transitions(inputs: Inputs, as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
