@@ -48,8 +48,10 @@ def plan_backfill(spark: SparkSession, data_dir: str, lake: str | None = None,
     Symbols without a start date go to rejects; the others are planned.
     """
     lake = lake or fresh_lake(spark, data_dir)
-    inputs = Inputs(spark, data_dir)
-    ranges = sync_ranges(spark, data_dir, target_to_date, start_date)
+    inputs = Inputs(spark, data_dir, lake)
+    due = S.due_symbols(inputs.symbols, inputs.states, target_to_date)
+    ranges = S.sync_ranges(due, S.lookup_state(inputs.symbols, inputs.states), inputs.symbols, target_to_date,
+                           start_date)
     checked = S.check_ranges(ranges, max_days, allow_large)
     ok = checked.where(F.col("outcome") == "ok")
     missing = B.missing_chunks(B.date_chunks(ok, chunk_days), inputs.manifests, inputs.staged_files)

@@ -166,21 +166,28 @@ def _apply(inputs: Inputs, lake: str | None, transitions: DataFrame, name: str)
 def mark_started(spark: SparkSession, data_dir: str, lake: str | None = None,
                  as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after upserting in_progress for every range ready to sync; transitions appended."""
-    inputs = Inputs(spark, data_dir)
-    return _apply(inputs, lake, S.start_transitions(starts(spark, data_dir), as_of), "start_transitions")
+    lake = lake or fresh_lake(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake)
+    ready = S.check_ranges(
+        S.sync_ranges(S.due_symbols(inputs.symbols, inputs.states), S.lookup_state(inputs.symbols, inputs.states),
+                      inputs.symbols)
+    ).where(F.col("outcome") == "ok")
+    return _apply(inputs, lake, S.start_transitions(ready, as_of), "start_transitions")
 
 
 def mark_completed(spark: SparkSession, data_dir: str, lake: str | None = None,
                    as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after upserting completed for fully accounted manifests; transitions appended."""
-    inputs = Inputs(spark, data_dir)
+    lake = lake or fresh_lake(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake)
     return _apply(inputs, lake, S.complete_transitions(completions(inputs), as_of), "complete_transitions")
 
 
 def mark_failed(spark: SparkSession, data_dir: str, lake: str | None = None,
                 as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after marking existing rows of symbols with rejected responses failed."""
-    inputs = Inputs(spark, data_dir)
+    lake = lake or fresh_lake(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake)
     return _apply(inputs, lake, S.fail_transitions(failures(inputs), as_of), "fail_transitions")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.operators import responses as R
-from candlelake.session import ensure_runtime, lake_dir
+from candlelake.session import ensure_runtime, lake_dir, materialize, work_dir
 from candlelake.sources import control as C
 from candlelake.sources.tables import read_table
 
@@ -22,19 +22,31 @@ def fresh_lake(spark: SparkSession, data_dir: str) -> str:
 
 
 class Inputs:
-    """The given tables of ``data_dir``, typed where the product types them."""
+    """The given tables of ``data_dir``, typed where the product types them.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``lake``, the typed symbol master and sync state are written once to
+    the job's work folder, so the text-date rules run once per job however
+    many steps read them.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, lake: str | None = None):
         ensure_runtime(spark)
         self.spark = spark
         self.data_dir = data_dir
+        self.lake = lake
+
+    def _kept(self, frame: DataFrame, name: str) -> DataFrame:
+        if self.lake is None:
+            return frame
+        return materialize(frame, f"{work_dir(self.spark, self.lake)}/{name}")
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
     def _symbols(self) -> tuple[DataFrame, DataFrame]:
-        return C.load_symbols(self.raw("symbol_master"))
+        valid, rejects = C.load_symbols(self.raw("symbol_master"))
+        return self._kept(valid, "symbols"), rejects
 
     @property
     def symbols(self) -> DataFrame:
@@ -46,7 +58,8 @@ class Inputs:
 
     @cached_property
     def _states(self) -> tuple[DataFrame, DataFrame]:
-        return C.load_sync_state(self.raw("sync_states"))
+        valid, rejects = C.load_sync_state(self.raw("sync_states"))
+        return self._kept(valid, "states"), rejects
 
     @property
     def states(self) -> DataFrame:

@@ -62,7 +62,7 @@ def sync_cash_fetch_only(spark: SparkSession, data_dir: str, lake: str | None =
                          staged_at: dt.datetime = DEFAULT_STAGED_AT) -> DataFrame:
     """Stage landed responses for all planned requests; state is left unchanged."""
     lake = lake or fresh_lake(spark, data_dir)
-    _, days = fetch(Inputs(spark, data_dir), lake, staged_at)
+    _, days = fetch(Inputs(spark, data_dir, lake), lake, staged_at)
     return days
 
 
@@ -150,7 +150,7 @@ def sync_cash(spark: SparkSession, data_dir: str, lake: str | None = None, as_of
     Published symbol-days are replaced whole, so a replay never doubles rows.
     """
     lake = lake or fresh_lake(spark, data_dir)
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake)
     due = S.due_symbols(inputs.symbols, inputs.states)
     ranges = S.sync_ranges(due, S.lookup_state(inputs.symbols, inputs.states), inputs.symbols)
     ready = S.check_ranges(ranges).where(F.col("outcome") == "ok")
