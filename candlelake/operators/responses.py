@@ -31,8 +31,36 @@ _RECORD_FIELDS = (*TIME_KEYS, "exchange_code", "product_type", *PRICES, *[f"{p}_
                   "volume", "count")
 
 
-def mark_latest(responses: DataFrame) -> DataFrame:
-    """Add ``is_latest``: the greatest ``landed_at`` per request, ties to the greater id."""
+def parse_partitions(responses: DataFrame) -> int:
+    """How many tasks should parse ``responses``: at least one per core of the session.
+
+    Parsing and normalizing JSON costs far more per byte than reading it, so a
+    landing read as few splits (one large file, one row group) is spread over
+    the cluster's cores; a landing already read as many splits keeps them.
+    """
+    spark = responses.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(responses: DataFrame) -> DataFrame:
+    """``responses`` over at least one task per core before per-response parsing."""
+    target = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() >= target:
+        return responses
+    return responses.repartition(target, "response_id")
+
+
+def mark_latest(responses: DataFrame, parse_after: bool = False) -> DataFrame:
+    """Add ``is_latest``: the greatest ``landed_at`` per request, ties to the greater id.
+
+    With ``parse_after``, rows are hash-distributed on the request into a
+    fixed number of partitions first: the window needs that distribution
+    anyway, and a fixed count keeps the parse that follows spread over the
+    cores instead of merged into a few tasks.
+    """
+    if parse_after:
+        responses = responses.repartition(parse_partitions(responses), *REQUEST_KEY)
     w = Window.partitionBy(*REQUEST_KEY).orderBy(F.col("landed_at").desc(), F.col("response_id").desc())
     return responses.withColumn("is_latest", F.row_number().over(w) == 1)
 
