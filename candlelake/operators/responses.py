@@ -144,7 +144,8 @@ def unnest_records(responses: DataFrame) -> DataFrame:
     """One row per record of every valid-JSON response, record as JSON text."""
     return (
         with_checks(responses)
-        .select("response_id", F.explode("records").alias("r"))
+        .select("response_id", F.explode_outer("records").alias("r"))
+        .where(F.col("r").isNotNull())
         .select("response_id", F.col("r.pos").alias("record_pos"), F.to_json(F.col("r.rec")).alias("record"))
     )
 
@@ -263,14 +264,26 @@ def typed_responses(responses: DataFrame, ingested_at: dt.datetime = DEFAULT_ING
     )
 
 
+def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``frame`` meeting ``condition``, tested after the columns it reads are computed.
+
+    A plain filter on a checked column would be pushed below the projection
+    that parses the payload, pasting the parse into the filter once per
+    reference; testing inside a generator keeps one parse per row.
+    """
+    kept = frame.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept"))
+    return kept.drop("_kept")
+
+
 def _explode_if(condition: Column) -> Column:
     """Explode ``candles`` of the rows meeting ``condition``.
 
     The test sits inside the generator rather than in a filter, so the
     optimizer cannot push it below the projection and evaluate the record
-    chain twice.
+    chain twice; the outer form keeps Spark from inferring a size filter
+    that it would push down the same way. Callers drop the null rows.
     """
-    return F.explode(F.when(condition, F.col("candles"))).alias("c")
+    return F.explode_outer(F.when(condition, F.col("candles"))).alias("c")
 
 
 def normalized_rows(responses: DataFrame, ingested_at: dt.datetime = DEFAULT_INGESTED_AT) -> DataFrame:
@@ -279,6 +292,7 @@ def normalized_rows(responses: DataFrame, ingested_at: dt.datetime = DEFAULT_ING
     return (
         with_candles(responses, ingested_at)
         .select(*extra, _explode_if(~F.col("bad_record")))
+        .where(F.col("c").isNotNull())
         .select(*extra, *[F.col(f"c.{c}").alias(c) for c in CASH_COLUMNS], F.col("c.record_pos").alias("record_pos"))
     )
 
@@ -291,7 +305,7 @@ def normalize_cash(responses: DataFrame, ingested_at: dt.datetime = DEFAULT_INGE
 def response_rejects(responses: DataFrame) -> DataFrame:
     """Rejected responses (whole payload) and the unreadable records of accepted ones."""
     checked = with_candles(responses)
-    whole = checked.where(F.col("reject_reason").isNotNull()).select(
+    whole = keep_where(checked, F.col("reject_reason").isNotNull()).select(
         "response_id", "nse_symbol", F.lit(None).cast("int").alias("record_pos"), "reject_reason",
         F.col("payload").alias("raw"),
     )
@@ -312,6 +326,7 @@ def quarantined_records(responses: DataFrame) -> DataFrame:
     return (
         with_candles(responses)
         .select("response_id", "nse_symbol", _explode_if(F.col("bad_record")))
+        .where(F.col("c").isNotNull())
         .select("response_id", "nse_symbol", F.col("c.record_pos").alias("record_pos"),
                 F.coalesce(F.col("c.reason"), F.lit("rejected_with_response")).alias("reject_reason"),
                 F.col("c.raw").alias("raw"))

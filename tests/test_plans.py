@@ -40,3 +40,18 @@ def test_chain_filter_and_columns_reach_the_scan(spark, sample_dir):
 def test_one_underlying_filter_reaches_the_scan(spark, sample_dir):
     plan = _plan(market.expiry_bounds(spark, sample_dir, stock_code="SOMECODE"))
     assert "EqualTo(stock_code,SOMECODE)" in plan
+
+
+@pytest.mark.parametrize("job", [
+    responses.unnest_records, responses.clean_numeric_columns, responses.validate_responses,
+    responses.late_responses,
+])
+def test_each_response_is_parsed_once(spark, sample_dir, job):
+    plan = job(spark, sample_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
+def test_normalizing_parses_each_response_once(spark, sample_dir):
+    raw = responses.Inputs(spark, sample_dir).responses
+    for frame in (responses.R.normalize_cash(raw), responses.R.quarantined_records(raw)):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
