@@ -318,6 +318,19 @@ def response_rejects(responses: DataFrame) -> DataFrame:
     return whole.unionByName(records)
 
 
+def rejection_errors(responses: DataFrame) -> DataFrame:
+    """Per symbol with rejected responses: ``rejected responses: N``.
+
+    A response counts when its envelope is rejected or it holds a record
+    that cannot be read; each landing counts once, in one parse per response.
+    """
+    checked = with_candles(responses)
+    rejected = keep_where(checked, F.col("reject_reason").isNotNull() | F.col("bad_record"))
+    return rejected.groupBy("nse_symbol").agg(F.countDistinct("response_id").alias("n")).select(
+        "nse_symbol", F.concat(F.lit("rejected responses: "), F.col("n").cast("string")).alias("error")
+    )
+
+
 def quarantined_records(responses: DataFrame) -> DataFrame:
     """Every record of a response dropped for a bad record, each with a reason.
 

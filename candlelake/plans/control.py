@@ -145,10 +145,7 @@ def completions(inputs: Inputs) -> DataFrame:
 
 def failures(inputs: Inputs) -> DataFrame:
     """Per symbol with rejected responses: 'rejected responses: N'."""
-    rejects = R.response_rejects(R.spread(inputs.responses))
-    return rejects.groupBy("nse_symbol").agg(F.countDistinct("response_id").alias("n")).select(
-        "nse_symbol", F.concat(F.lit("rejected responses: "), F.col("n").cast("string")).alias("error")
-    )
+    return R.rejection_errors(R.spread(inputs.responses))
 
 
 def _apply(inputs: Inputs, lake: str | None, transitions: DataFrame, name: str) -> DataFrame:

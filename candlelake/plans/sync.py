@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlelake.functions.paths import cash_path
 from candlelake.operators import backfill as B
+from candlelake.operators import responses as R
 from candlelake.operators import state as S
 from candlelake.operators import uploads as U
 from candlelake.plans.control import committed_cash
@@ -168,10 +169,7 @@ def sync_cash(spark: SparkSession, data_dir: str, lake: str | None = None, as_of
     _complete(inputs, lake, load_manifests(manifests_after), status_after, candles, as_of, seq=2)
 
     failed = inputs.responses.join(ready.select("nse_symbol"), "nse_symbol", "left_semi")
-    from candlelake.operators.responses import response_rejects
-
-    failures = response_rejects(failed).groupBy("nse_symbol").agg(F.countDistinct("response_id").alias("n")).select(
-        "nse_symbol", F.concat(F.lit("rejected responses: "), F.col("n").cast("string")).alias("error"))
+    failures = R.rejection_errors(R.spread(failed))
     L.append_transitions(S.fail_transitions(failures, as_of, 3), lake)
     transitions = S.snapshot_transitions(inputs.states, 0).unionByName(L.read_transitions(spark, lake))
     return S.current_state(transitions)
