@@ -40,7 +40,8 @@ def parse_partitions(responses: DataFrame) -> int:
     """
     spark = responses.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "0"))
+    return max(cores, int(setting) if setting.isdigit() else 0)
 
 
 def spread(responses: DataFrame) -> DataFrame:
