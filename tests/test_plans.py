@@ -55,3 +55,12 @@ def test_normalizing_parses_each_response_once(spark, sample_dir):
     raw = responses.Inputs(spark, sample_dir).responses
     for frame in (responses.R.normalize_cash(raw), responses.R.quarantined_records(raw)):
         assert frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
+
+
+def test_few_splits_are_spread_and_many_are_kept(spark, sample_dir):
+    raw = responses.Inputs(spark, sample_dir).responses.coalesce(1)
+    cores = spark.sparkContext.defaultParallelism
+    assert responses.R.spread(raw).rdd.getNumPartitions() >= cores
+    many = raw.repartition(cores * 2)
+    assert responses.R.spread(many).rdd.getNumPartitions() == cores * 2
+    assert responses.R.spread(raw).count() == raw.count()
