@@ -90,7 +90,9 @@ def _accounted(manifests: DataFrame, status: DataFrame) -> DataFrame:
 def publish(inputs: Inputs, lake: str, manifests: DataFrame, staged_files: DataFrame, candles: DataFrame,
             loaded_at: dt.datetime, replace: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Publish pending files of unblocked symbols; returns (rows, manifests after, statuses after)."""
-    status = U.classify_uploads(manifests, staged_files, candles, _committed(inputs, lake))
+    # One row per fetched file; written once since every later write reads it.
+    status = materialize(U.classify_uploads(manifests, staged_files, candles, _committed(inputs, lake)),
+                         f"{work_dir(inputs.spark, lake)}/upload_status")
     blocked = status.where(F.col("status") == "missing").select("nse_symbol").distinct()
     pending = status.where(F.col("status") == "pending").join(blocked, "nse_symbol", "left_anti")
     batches = U.load_batches(pending)
