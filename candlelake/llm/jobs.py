@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import packing, simhash, toxicity
+from candlelake.llm import decontamination, line_dedup, packing, simhash, toxicity
 from candlelake.llm.tables import table
 
 
@@ -45,3 +45,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     lexicon = toxicity_lexicon(docs, table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), toxicity.score(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the share of the item found in it."""
+    return decontamination.contained_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the long passages that an earlier document holds."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
+    return line_dedup.without_repeated_passages(docs)

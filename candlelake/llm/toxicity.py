@@ -29,7 +29,7 @@ LEAST_WEIGHT = math.log(20)
 STEMS = range(4, 9)
 # Cyrillic and Greek letters that look like Latin ones, and digits written for letters.
 LOOK_ALIKES = dict(zip("абвгеєзікмнорстухѕјԁαβεικνορτυχω0134578", "abbreezikmhopctyxsjdabeikvoptuxwoieastb"))
-DROPPED = "­​‌‍⁠﻿"
+DROPPED = "\u00ad\u200b\u200c\u200d\u2060\ufeff"  # invisible characters
 
 
 def _folded(char: str) -> str:
