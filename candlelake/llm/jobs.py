@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import decontamination, line_dedup, packing, simhash, toxicity
+from candlelake.llm import decontamination, line_dedup, packing, simhash, toxicity, url_filter, vector_search
 from candlelake.llm.tables import table
 
 
@@ -56,3 +56,25 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """Every document's text without the long passages that an earlier document holds."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("chars_before"))
     return line_dedup.without_repeated_passages(docs)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    own = table(spark, data_dir, "embeddings").select("vec_id", "embedding").where(
+        vector_search.usable(F.col("embedding")))
+    own = own.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.highest_products(own, F.col("vec_id") % 50 == 0)
+
+
+URL_RULES = [
+    url_filter.Rule("com", "/", block=False),
+    url_filter.Rule("example.com", "/en/", block=True),
+    url_filter.Rule("www.example.com", "/en/", block=False),
+    url_filter.Rule("net", "/es/", block=True),
+    url_filter.Rule("net", "/fr/", block=True),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page's URL."""
+    return url_filter.verdicts(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)

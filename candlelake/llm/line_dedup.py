@@ -113,7 +113,8 @@ def common_blocks(mine: list[int], at: list[int], words: list[int], theirs: list
 def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc, lines``: for documents later than a partner, the positions of lines in repeated passages."""
     lines = kept(lines_of(docs))
-    owners = lines.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    # Written, so that a very common line meets its owner in a join that Spark can split.
+    owners = kept(lines.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
     shared = lines.join(owners.select("line", "first"), "line")
     row = F.col("pos") - F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
     shared = shared.dropDuplicates(["doc", "pos"]).withColumn("row", row)
