@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import decontamination, line_dedup, packing, simhash, toxicity, url_filter, vector_search
+from candlelake.llm import decontamination, line_dedup, packing, quality, simhash, toxicity, url_filter, vector_search
 from candlelake.llm.tables import table
 
 
@@ -78,3 +78,9 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block every page's URL."""
     return url_filter.verdicts(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and whether it passes."""
+    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return quality.judged(table(spark, data_dir, "documents"), good)
