@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import decontamination, line_dedup, packing, page_text, quality, simhash, toxicity, url_filter, vector_search
+from candlelake.llm import decontamination, line_dedup, packing, page_text, personal_data, quality, simhash, toxicity, url_filter, vector_search
 from candlelake.llm.tables import table
 
 
@@ -90,3 +90,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text and its length."""
     found = page_text.main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data and credentials."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return personal_data.find(docs, personal_data.learn(docs))
