@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -198,31 +199,41 @@ def pack_group(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def _place(pieces: DataFrame, most: int, pass_no: int) -> DataFrame:
-    """One pass: deal the pieces into groups of about ``GROUP_PIECES`` and pack each."""
-    groups = max(1, -(-pieces.count() // GROUP_PIECES))
-    dealt = pieces.withColumn("group_no", F.monotonically_increasing_id() % groups)
-    names = pieces.columns
-
-    def pack(group: pd.DataFrame) -> pd.DataFrame:
-        sizes = group["length"].to_numpy(np.int64)
-        bins, offsets = pack_group(sizes, most)
-        fill = np.bincount(bins, sizes, minlength=1)
-        base = (int(group["group_no"].iloc[0]) * 2 + pass_no) * (GROUP_PIECES * 4)
-        return group[names].assign(sequence_id=base + bins, offset=offsets, sequence_tokens=fill[bins].astype(np.int64))
-
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("group_no").applyInPandas(
-        pack, f"{ddl}, sequence_id long, offset long, sequence_tokens long")
+def _packed(pieces: pd.DataFrame, most: int, first_sequence: int) -> pd.DataFrame:
+    """One group's pieces with their places; its sequences are numbered from ``first_sequence``."""
+    sizes = pieces["length"].to_numpy(np.int64)
+    bins, offsets = pack_group(sizes, most)
+    fill = np.bincount(bins, sizes, minlength=1).astype(np.int64)
+    return pieces.assign(sequence_id=first_sequence + bins, offset=offsets, sequence_tokens=fill[bins])
 
 
 def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id, offset, sequence_tokens`` to pieces with a ``length`` of at most ``most`` tokens.
 
     The offsets of a sequence's pieces run gapless from 0. Each row is placed once, repeated rows too; an empty
-    table gives an empty result.
+    table gives an empty result. Groups form where the pieces are read, so that token ids aren't shuffled; only what
+    underfull sequences hold is dealt anew.
     """
-    first = kept(_place(kept(pieces), most, 0))
+    names = pieces.columns
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    placed = f"{ddl}, sequence_id long, offset long, sequence_tokens long"
+
+    def where_read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, next_sequence = pd.DataFrame(), TaskContext.get().partitionId() << 32
+        for batch in batches:
+            held = pd.concat([held, batch]) if len(held) else batch
+            while len(held) >= GROUP_PIECES:
+                yield _packed(held[:GROUP_PIECES], most, next_sequence)
+                held, next_sequence = held[GROUP_PIECES:], next_sequence + GROUP_PIECES
+        if len(held):
+            yield _packed(held, most, next_sequence)
+
+    def anew(group: pd.DataFrame) -> pd.DataFrame:
+        return _packed(group[names], most, -(int(group["group_no"].iloc[0]) + 1) << 32)
+
+    first = kept(kept(pieces).mapInPandas(where_read, placed))
     full = F.col("sequence_tokens") == most
-    rest = first.where(~full).select(*pieces.columns)
-    return first.where(full).unionByName(_place(rest, most, 1))
+    rest = first.where(~full).select(*names)
+    groups = max(1, -(-rest.count() // GROUP_PIECES))
+    dealt = rest.withColumn("group_no", F.monotonically_increasing_id() % groups)
+    return first.where(full).unionByName(dealt.groupBy("group_no").applyInPandas(anew, placed))
