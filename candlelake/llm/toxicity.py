@@ -149,7 +149,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = kept(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))
+    sample = kept(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_toxic, n_other = sizes.get(1, 0), sizes.get(0, 0)
     least = max(3, LEAST_SHARE * n_toxic)
