@@ -36,4 +36,5 @@ def document_key() -> Column:
 
     Compared as one value, in which nulls equal each other and come first.
     """
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+    return key.cast("struct<id: long, text_hash: long>")  # one type everywhere, so that joins reuse a shuffle
