@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from candlelake.llm.tables import kept
 
 SEQUENCE_TOKENS = 2048
-GROUP_PIECES = 4096
+GROUP_PIECES = 1024
 CACHED_WORDS = 400_000
 # How byte-level tokenizers of this family split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -136,7 +136,9 @@ def exchange(sizes: np.ndarray, bins: np.ndarray, most: int) -> np.ndarray:
         if len(open_bins) < 2:
             break
         source = open_bins[np.argmin(fill[open_bins])]
-        if not _give(sizes, bins, fill, source, most):
+        if _give(sizes, bins, fill, source, most):
+            stuck[:] = False  # the new room may help another
+        else:
             stuck[source] = True
     return bins
 

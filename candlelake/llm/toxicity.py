@@ -119,7 +119,9 @@ def _counts(sample: DataFrame, terms_of, wanted: frozenset[str] | None = None) -
                 terms = terms_of(text)
                 (toxic if label else other).update(terms if wanted is None else terms & wanted)
         terms = list(toxic.keys() | other.keys())
-        yield pd.DataFrame({"term": terms, "toxic": [toxic[t] for t in terms], "other": [other[t] for t in terms]})
+        if terms:
+            yield pd.DataFrame({
+                "term": terms, "toxic": [toxic[t] for t in terms], "other": [other[t] for t in terms]})
 
     return sample.mapInPandas(count, "term string, toxic long, other long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
