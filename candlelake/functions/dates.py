@@ -27,7 +27,7 @@ _DMY4 = r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})$"
 _DMY2 = r"^(\d{1,2})-([A-Za-z]{3})-(\d{2})$"
 _YMD_HMS = r"^(\d{4})-(\d{1,2})-(\d{1,2})\s+(\d{1,2}):(\d{1,2}):(\d{1,2})$"
 _ISO = (
-    r"^(\d{4})-?(\d{2})-?(\d{2})"
+    r"^(?=\d{4}-\d{2}-\d{2}|\d{8})(\d{4})-?(\d{2})-?(\d{2})"  # both dashes or none
     r"(?:[Tt ](\d{2})(?::?(\d{2})(?::?(\d{2})(?:[.,](\d+))?)?)?)?"
     r"(?:[Zz]|[+-]\d{2}(?::?\d{2}(?::?\d{2}(?:[.,]\d+)?)?)?)?$"
 )

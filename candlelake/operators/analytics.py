@@ -76,9 +76,15 @@ def option_close_pivot(chain: DataFrame) -> DataFrame:
 
 
 def pivot_label(strike: F.Column, option_type: F.Column) -> F.Column:
-    """Column label of a (strike, type) pair, free of dots: ``21000_CE``, ``21000p5_PE``."""
+    """Column label of a (strike, type) pair, free of dots: ``21000_CE``, ``21000p5_PE``.
+
+    Column names don't tell case apart, so a type not in upper case says so: ``21000_PE_lower``.
+    """
     text = F.regexp_replace(F.regexp_replace(strike.cast("string"), r"\.0$", ""), r"\.", "p")
-    return F.concat(text, F.lit("_"), option_type)
+    upper = F.upper(option_type)
+    case = F.when(option_type == upper, "").when(option_type == F.lower(option_type), "_lower").otherwise(
+        F.concat(F.lit("_mixed_"), F.hex(option_type)))
+    return F.concat(text, F.lit("_"), upper, case)
 
 
 def option_close_wide(cells: DataFrame, labels: list[str] | None = None) -> DataFrame:

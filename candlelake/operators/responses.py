@@ -45,11 +45,8 @@ def parse_partitions(responses: DataFrame) -> int:
 
 
 def spread(responses: DataFrame) -> DataFrame:
-    """``responses`` over at least one task per core before per-response parsing."""
-    target = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() >= target:
-        return responses
-    return responses.repartition(target, "response_id")
+    """``responses`` dealt over the cluster before per-response parsing, whatever the landing's files."""
+    return responses.repartition(parse_partitions(responses), "response_id")
 
 
 def mark_latest(responses: DataFrame, parse_after: bool = False) -> DataFrame:

@@ -28,7 +28,7 @@ def load_sync_state(spark: SparkSession, data_dir: str, lake: str | None = None)
     """Typed, valid sync state rows; invalid rows go to the rejects table."""
     inputs = Inputs(spark, data_dir)
     L.write_rejects(inputs.state_rejects, lake or fresh_lake(spark, data_dir), "load_sync_state")
-    return inputs.states
+    return C.load_sync_state(inputs.raw("sync_states"))[0]
 
 
 def load_manifests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ class Inputs:
     @cached_property
     def _states(self) -> tuple[DataFrame, DataFrame]:
         valid, rejects = C.load_sync_state(self.raw("sync_states"))
-        return self._kept(valid, "states"), rejects
+        return self._kept(C.latest_states(valid), "states"), rejects
 
     @property
     def states(self) -> DataFrame:

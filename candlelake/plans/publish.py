@@ -59,9 +59,14 @@ def load_batches(spark: SparkSession, data_dir: str, batch_size: int = U.BATCH_S
 
 def load_lineage(spark: SparkSession, data_dir: str, lake: str | None = None, batch_size: int = U.BATCH_SIZE,
                  loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
-    """Lineage of each publish batch, appended to the load log."""
-    lineage = U.load_lineage(U.load_batches(classified(Inputs(spark, data_dir)), batch_size))
-    L.append_load_log(lineage, lake or fresh_lake(spark, data_dir), "cash", loaded_at)
+    """Publish every batch and append its lineage to the load log; returns the lineage."""
+    lake = lake or fresh_lake(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    batches = U.load_batches(classified(inputs), batch_size)
+    earlier = U.lineage_sources(L.read_load_log(spark, lake))
+    G.publish_files(inputs.candles, batches.select(F.col("path").alias("source_path")), earlier, lake)
+    lineage = U.load_lineage(batches)
+    L.append_load_log(lineage, lake, "cash", loaded_at)
     return lineage
 
 
@@ -122,9 +127,11 @@ def append_candles(spark: SparkSession, data_dir: str, paths: list[str] | None =
         if not paths:
             raise ValueError("append_candles needs at least one path")
         chosen = spark.createDataFrame([(p,) for p in paths], "path STRING")
-    rows = S.scan_staged(inputs.candles, chosen).select(*CASH_COLUMNS)
+    if spec is not T.CASH:
+        raise ValueError("staged day files hold cash candles; load_options_table and load_futures_table fill the others")
     T.ensure_table(spark, lake, spec)
-    G.append_rows(rows, spec, lake)
+    earlier = U.lineage_sources(L.read_load_log(spark, lake))
+    rows = G.publish_files(inputs.candles, chosen.select(F.col("path").alias("source_path")), earlier, lake)
     listed = chosen.select(F.col("path")).distinct().join(
         S.file_row_counts(inputs.candles).withColumnRenamed("source_path", "path"), "path", "left"
     ).select(path_symbol(F.col("path")).alias("nse_symbol"), "path", F.lit(0).alias("batch_no"),

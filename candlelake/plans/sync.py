@@ -21,7 +21,6 @@ from candlelake.operators import uploads as U
 from candlelake.plans.control import committed_cash
 from candlelake.plans.inputs import Inputs, fresh_lake
 from candlelake.plans.responses import DEFAULT_STAGED_AT, add_fetched, latest_rows
-from candlelake.schemas import CASH_COLUMNS
 from candlelake.sinks import logs as L
 from candlelake.sinks import staging as G
 from candlelake.sinks import tables as T
@@ -96,16 +95,10 @@ def publish(inputs: Inputs, lake: str, manifests: DataFrame, staged_files: DataF
     blocked = status.where(F.col("status") == "missing").select("nse_symbol").distinct()
     pending = status.where(F.col("status") == "pending").join(blocked, "nse_symbol", "left_anti")
     batches = U.load_batches(pending)
-    rows = candles.join(pending.select(F.col("path").alias("source_path")).distinct(), "source_path", "left_semi")
-    rows = rows.select(*CASH_COLUMNS)
     T.ensure_table(inputs.spark, lake, T.CASH)
-    if replace:
-        G.write_replaced_days(inputs.spark, rows, None, lake)
-        lineage = U.load_lineage(batches, "overwrite")
-    else:
-        G.append_rows(rows, T.CASH, lake)
-        lineage = U.load_lineage(batches, "append")
-    L.append_load_log(lineage, lake, "cash", loaded_at)
+    earlier = U.lineage_sources(L.read_load_log(inputs.spark, lake))
+    rows = G.publish_files(candles, pending.select(F.col("path").alias("source_path")), earlier, lake)
+    L.append_load_log(U.load_lineage(batches, "overwrite" if replace else "append"), lake, "cash", loaded_at)
     published = pending.select("nse_symbol", "path").withColumn("status", F.lit("committed"))
     after = status.join(published.select("nse_symbol", "path"), ["nse_symbol", "path"], "left_anti").select(
         "nse_symbol", "path", "status").unionByName(published)

@@ -46,8 +46,12 @@ def read_rejects(spark: SparkSession, lake: str, job: str) -> DataFrame:
 
 
 def append_transitions(transitions: DataFrame, lake: str) -> None:
-    """Append state transitions; the current state is their fold."""
-    transitions.write.mode("append").parquet(_path(lake, "state_transitions"))
+    """Append state transitions, numbered on from the last one of their key; the current state is their fold."""
+    earlier = read_transitions(transitions.sparkSession, lake).groupBy("market_type", "nse_symbol").agg(
+        F.max("seq").alias("last_seq"))
+    numbered = transitions.join(earlier, ["market_type", "nse_symbol"], "left").withColumn(
+        "seq", F.col("seq") + F.coalesce("last_seq", F.lit(0)))
+    numbered.select(*transitions.columns).write.mode("append").parquet(_path(lake, "state_transitions"))
 
 
 def read_transitions(spark: SparkSession, lake: str) -> DataFrame:

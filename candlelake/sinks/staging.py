@@ -84,9 +84,20 @@ def read_staged(spark: SparkSession, lake: str) -> DataFrame:
     )
 
 
-def append_rows(rows: DataFrame, spec: T.TableSpec, lake: str) -> None:
-    """Append rows to a candle table in one write (one commit)."""
-    T.write_table(rows, spec, T.table_location(lake, spec), mode="append")
+def publish_files(candles: DataFrame, paths: DataFrame, earlier: DataFrame, lake: str) -> DataFrame:
+    """Publish the candles of staged ``paths`` to the cash table; returns the rows.
+
+    Every symbol-day these rows touch is written whole, from ``paths`` and from the ``earlier`` published files. So a
+    run that stopped before its lineage was logged can be repeated without doubling rows, and a file with rows of
+    another day leaves what other files published there.
+    """
+    new = candles.join(paths.select("source_path").distinct(), "source_path", "left_semi")
+    touched = new.select("nse_symbol", "trade_date").distinct()
+    every = candles.join(paths.select("source_path").unionByName(earlier.select("source_path")).distinct(),
+                         "source_path", "left_semi")
+    whole = every.join(touched, ["nse_symbol", "trade_date"], "left_semi").select(*CASH_COLUMNS)
+    T.write_table(whole, T.CASH, T.table_location(lake, T.CASH), mode="overwrite")
+    return new.select(*CASH_COLUMNS)
 
 
 def replace_symbol_days(published: DataFrame, replacement: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,20 +114,16 @@ def replace_symbol_days(published: DataFrame, replacement: DataFrame, keys: Data
     return kept.select(*CASH_COLUMNS).unionByName(inside.select(*CASH_COLUMNS)), rejected
 
 
-def write_replaced_days(spark: SparkSession, replacement: DataFrame, keys: DataFrame | None, lake: str) -> None:
+def write_replaced_days(spark: SparkSession, replacement: DataFrame, keys: DataFrame, lake: str) -> None:
     """Overwrite only the replaced symbol-day partitions of the cash table.
 
-    ``keys`` None means the replaced keys are exactly those of the rows, so
-    no key can be left empty. Keys with rows are written by dynamic partition overwrite. A key left
+    Keys with rows are written by dynamic partition overwrite. A key left
     with no rows is cleared by an empty static overwrite of its partition, but
     only when the table holds that partition: a day that had published rows
     and now has none is a rare correction, so the list of such partitions is
     a short control list (empty in the usual run), never candle data.
     """
     path = T.table_location(lake, T.CASH)
-    if keys is None:
-        T.write_table(replacement, T.CASH, path, mode="overwrite")
-        return
     k = keys.select("nse_symbol", "trade_date").distinct()
     rows = replacement.join(k, ["nse_symbol", "trade_date"], "left_semi")
     T.write_table(rows, T.CASH, path, mode="overwrite")
@@ -152,6 +159,7 @@ def relayout(spark: SparkSession, rows: DataFrame, spec: T.TableSpec, lake: str,
     T.write_table(rows, spec, target, mode="overwrite")
     T.ensure_table(spark, lake, spec)
     spark.sql(f"ALTER TABLE {spec.name} SET LOCATION '{target}'")
+    T.refresh(spark, spec)
     current = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {spec.name}").collect()}
     props = spec.table_properties()
     comment = props.pop("comment")

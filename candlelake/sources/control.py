@@ -65,8 +65,7 @@ def load_symbols(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def state_reason(raw: DataFrame) -> Column:
     reason = (
-        F.when(F.col("nse_symbol").isNull(), F.lit("missing_symbol"))
-        .when(~F.col("market_type").isin(*MARKET_TYPES) | F.col("market_type").isNull(), F.lit("bad_market_type"))
+        F.when(~F.col("market_type").isin(*MARKET_TYPES) | F.col("market_type").isNull(), F.lit("bad_market_type"))
         .when(~F.col("status").isin(*STATUSES) | F.col("status").isNull(), F.lit("bad_status"))
     )
     for c in _STATE_DATES:
@@ -81,7 +80,7 @@ def load_sync_state(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Valid: market and status exactly in their enums, dates and times blank
     or readable. Blank becomes null; times drop any offset unconverted.
-    Should a key appear twice, the row updated last is kept.
+    Rows that repeat a key all stay; ``latest_states`` picks one for planning.
     """
     reason = state_reason(raw)
     typed = raw.where(reason.isNull()).select(
@@ -90,12 +89,17 @@ def load_sync_state(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "row_count", "local_path", "r2_prefix", "error",
         *[_typed_time(c) for c in _STATE_TIMES],
     )
+    return typed.select(*STATE_COLUMNS), _rejects(raw, reason, "load_sync_state")
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """The row updated last for each market and symbol, so that joins on state never multiply rows."""
     w = Window.partitionBy("market_type", "nse_symbol").orderBy(
         F.col("updated_at").desc_nulls_last(), F.col("started_at").desc_nulls_last(),
         F.col("status"), F.col("from_date").desc_nulls_last(), F.col("to_date").desc_nulls_last(),
     )
-    valid = typed.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(*STATE_COLUMNS)
-    return valid, _rejects(raw, reason, "load_sync_state")
+    known = states.where(F.col("nse_symbol").isNotNull())
+    return known.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").select(*STATE_COLUMNS)
 
 
 def load_manifests(raw: DataFrame) -> DataFrame:

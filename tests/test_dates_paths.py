@@ -34,9 +34,15 @@ def test_timestamps_keep_wall_clock(spark):
 
 
 def test_path_round_trip(spark):
-    path = "data/cash/2026/01/02/RELIANCE.parquet"
+    path = "data/cash/2026/01/02/KUMBH.parquet"
     row = spark.createDataFrame([(path,)], "p STRING").select(
         path_date(F.col("p")).alias("d"), path_symbol(F.col("p")).alias("s"),
         cash_path(path_date(F.col("p")), path_symbol(F.col("p"))).alias("back"),
     ).collect()[0]
-    assert (row.d, row.s, row.back) == (dt.date(2026, 1, 2), "RELIANCE", path)
+    assert (row.d, row.s, row.back) == (dt.date(2026, 1, 2), "KUMBH", path)
+
+
+def test_dashes_stand_at_both_places_or_at_none(spark):
+    texts = ["2025-0105", "202501-05", "20250105", "2025-01-05"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t STRING").select(parse_date(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [None, None, dt.date(2025, 1, 5), dt.date(2025, 1, 5)]

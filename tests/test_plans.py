@@ -57,10 +57,8 @@ def test_normalizing_parses_each_response_once(spark, sample_dir):
         assert frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
-def test_few_splits_are_spread_and_many_are_kept(spark, sample_dir):
+def test_responses_are_dealt_over_the_cores(spark, sample_dir):
     raw = responses.Inputs(spark, sample_dir).responses.coalesce(1)
-    cores = spark.sparkContext.defaultParallelism
-    assert responses.R.spread(raw).rdd.getNumPartitions() >= cores
-    many = raw.repartition(cores * 2)
-    assert responses.R.spread(many).rdd.getNumPartitions() == cores * 2
-    assert responses.R.spread(raw).count() == raw.count()
+    dealt = responses.R.spread(raw)
+    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert dealt.count() == raw.count()
