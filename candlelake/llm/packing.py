@@ -25,7 +25,7 @@ from candlelake.llm.tables import kept
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 1024
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 # How byte-level tokenizers of this family split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A space before another white space or the end: there the text can't be cut into words at each space.

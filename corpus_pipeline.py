@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlelake.llm import decontamination, jobs, line_dedup, packing, simhash, toxicity
-from candlelake.llm.tables import kept, table
+from candlelake.llm.tables import kept, small_batches, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -20,11 +20,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the long passages that an earlier one holds."""
+    small_batches(spark)
     return line_dedup.without_repeated_passages(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    small_batches(spark)
     return simhash.one_of_each_group(docs)
 
 
@@ -35,6 +37,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, in pieces with their place in training sequences."""
+    small_batches(spark)
     return packing.pack(packing.tokenize(docs, jobs.tokenizer_ranks()))
 
 
