@@ -52,15 +52,16 @@ def expiry_bounds_all(lake: DataFrame) -> DataFrame:
     return _trade_span(lake, ["stock_code", "expiry_date"])
 
 
+def chain_rows(options: DataFrame, underlying: str, expiry_date) -> DataFrame:
+    """Every minute's close, volume and open interest per strike and type, in no order."""
+    own = (F.col("underlying") == underlying) & (F.col("expiry_date") == F.lit(expiry_date).cast("date"))
+    return options.where(own).select("datetime", "strike_price", "option_type", "close", "volume", "open_interest")
+
+
 def option_chain(options: DataFrame, underlying: str, expiry_date) -> DataFrame:
-    """Every minute's close, volume and open interest per strike and type, in chain order."""
-    return (
-        options.where((F.col("underlying") == underlying) & (F.col("expiry_date") == F.lit(expiry_date).cast("date")))
-        .select("datetime", "strike_price", F.col("option_type").cast("string").alias("option_type"),
-                "close", "volume", "open_interest")
-        .orderBy(F.col("datetime").asc_nulls_last(), F.col("strike_price").asc_nulls_last(),
-                 F.col("option_type").asc_nulls_last())
-    )
+    """``chain_rows`` in chain order."""
+    return chain_rows(options, underlying, expiry_date).orderBy(
+        *[F.col(c).asc_nulls_last() for c in ("datetime", "strike_price", "option_type")])
 
 
 def option_close_pivot(chain: DataFrame) -> DataFrame:
@@ -102,7 +103,9 @@ def option_close_wide(cells: DataFrame, labels: list[str] | None = None) -> Data
 def duplicate_candles(candles: DataFrame) -> DataFrame:
     """Symbol-minutes held more than once: copies, and distinct value versions."""
     values = ["open", "high", "low", "close", "volume", "count"]
-    per_version = candles.groupBy("nse_symbol", "datetime", *values).agg(F.count(F.lit(1)).alias("n"))
+    # Dealt by minute once; both groupings then find their rows in place.
+    dealt = candles.select("nse_symbol", "datetime", *values).repartition("nse_symbol", "datetime")
+    per_version = dealt.groupBy("nse_symbol", "datetime", *values).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_version.groupBy("nse_symbol", "datetime")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))

@@ -332,14 +332,15 @@ def rejection_errors(responses: DataFrame) -> DataFrame:
 def quarantined_records(responses: DataFrame) -> DataFrame:
     """Every record of a response dropped for a bad record, each with a reason.
 
-    Readable siblings of an unreadable record carry ``rejected_with_response``.
+    Readable siblings of an unreadable record carry ``response_dropped``. The request's own
+    columns stand beside each record, as a replay needs them.
     """
     return (
         with_candles(responses)
-        .select("response_id", "nse_symbol", _explode_if(F.col("bad_record")))
+        .select("response_id", "nse_symbol", "exchange_code", "product_type", _explode_if(F.col("bad_record")))
         .where(F.col("c").isNotNull())
-        .select("response_id", "nse_symbol", F.col("c.record_pos").alias("record_pos"),
-                F.coalesce(F.col("c.reason"), F.lit("rejected_with_response")).alias("reject_reason"),
+        .select("response_id", "nse_symbol", "exchange_code", "product_type", F.col("c.record_pos").alias("record_pos"),
+                F.coalesce(F.col("c.reason"), F.lit("response_dropped")).alias("reject_reason"),
                 F.col("c.raw").alias("raw"))
     )
 

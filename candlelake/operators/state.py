@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.schemas import STATE_COLUMNS
@@ -106,8 +106,6 @@ def due_symbols(symbols: DataFrame, states: DataFrame, target_to_date: dt.date =
 
 def next_due_symbols(due: DataFrame, k: int = 1) -> DataFrame:
     """The first ``k`` due symbols in binary order, ranked from 1."""
-    from pyspark.sql import Window
-
     top = due.orderBy("nse_symbol").limit(k)
     return top.select("nse_symbol", "breeze_code", F.row_number().over(Window.orderBy("nse_symbol")).alias("rank"))
 
@@ -225,19 +223,27 @@ def current_state(transitions: DataFrame) -> DataFrame:
     return folded.select(*KEY, *[F.col(f"{c}.v").alias(c) for c in STATE_COLUMNS[2:]])
 
 
-def mark_started(states: DataFrame, starts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """State after upserting ``in_progress`` for every started range."""
-    return current_state(snapshot_transitions(states).unionByName(start_transitions(starts, as_of)))
-
-
-def mark_completed(states: DataFrame, completions: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """State after upserting ``completed`` for every completion."""
-    return current_state(snapshot_transitions(states).unionByName(complete_transitions(completions, as_of)))
+def state_history(log: DataFrame) -> DataFrame:
+    """Every logged change with its key's state just after it.
 
-
-def mark_failed(states: DataFrame, failures: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """State after marking existing cash rows of failing symbols ``failed``; never inserts."""
-    return current_state(snapshot_transitions(states).unionByName(fail_transitions(failures, as_of)))
+    ``log`` names changes by the status they lead to. A failure before the key's first start or completion, and any
+    unknown status, changes nothing but keeps its row.
+    """
+    w = Window.partitionBy(*KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begins = F.col("status").isin("in_progress", "completed")
+    kind = (F.when(F.col("status") == "in_progress", "start").when(F.col("status") == "completed", "complete")
+            .when((F.col("status") == "failed") & F.col("_begun"), "fail"))
+    values = {c: F.col(c) for c in ("status", "from_date", "to_date", "row_count", "local_path", "r2_prefix")}
+    values |= {c: F.col("changed_at") for c in ("started_at", "completed_at", "updated_at")}
+    values["error"] = F.when(F.col("_kind") == "fail", F.substring("error", 1, ERROR_LIMIT))
+    known = log.withColumn("_begun", F.max(F.coalesce(begins, F.lit(False))).over(w)).withColumn("_kind", kind)
+
+    def latest(c: str) -> Column:
+        set_here = F.when(F.col("_kind").isin(*SETS[c]), F.struct(values[c].alias("v")))
+        return F.last(set_here, ignorenulls=True).over(w)["v"].alias(c)
+
+    return known.select(*KEY, "seq", F.col("status").alias("transition"), "changed_at",
+                        *[latest(c) for c in STATE_COLUMNS[2:]])
 
 
 def symbol_case_conflicts(raw_symbols: DataFrame) -> DataFrame:

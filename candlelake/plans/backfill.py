@@ -11,6 +11,7 @@ from candlelake.operators import backfill as B
 from candlelake.operators import state as S
 from candlelake.plans.control import check_ranges, sync_ranges
 from candlelake.plans.inputs import Inputs, fresh_lake
+from candlelake.session import materialize
 from candlelake.sinks import logs as L
 
 
@@ -55,8 +56,7 @@ def plan_backfill(spark: SparkSession, data_dir: str, lake: str | None = None,
     checked = S.check_ranges(ranges, max_days, allow_large)
     ok = checked.where(F.col("outcome") == "ok")
     missing = B.missing_chunks(B.date_chunks(ok, chunk_days), inputs.manifests, inputs.staged_files)
-    requests = B.request_table(missing, inputs.symbols)
-    requests.write.mode("overwrite").parquet(f"{lake.rstrip('/')}/requests")
+    requests = materialize(B.request_table(missing, inputs.symbols), f"{lake.rstrip('/')}/requests")
     L.write_rejects(
         ranges.where(F.col("flag") == "no_start_date").select(
             F.lit(None).cast("bigint").alias("response_id"), "nse_symbol", F.lit(None).cast("int").alias("record_pos"),

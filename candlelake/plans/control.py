@@ -160,6 +160,11 @@ def _apply(inputs: Inputs, lake: str | None, transitions: DataFrame, name: str)
     return S.current_state(S.snapshot_transitions(inputs.states).unionByName(written))
 
 
+def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged change of sync state, with the state it led to."""
+    return S.state_history(Inputs(spark, data_dir).raw("sync_transitions"))
+
+
 def mark_started(spark: SparkSession, data_dir: str, lake: str | None = None,
                  as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after upserting in_progress for every range ready to sync; transitions appended."""

@@ -90,7 +90,9 @@ def option_chain(spark: SparkSession, data_dir: str, underlying: str = DEFAULT_U
 def option_close_pivot(spark: SparkSession, data_dir: str, underlying: str = DEFAULT_UNDERLYING,
                        expiry_date: dt.date | None = None) -> DataFrame:
     """Mean close per minute, strike and type: the cells of the close-by-strike pivot."""
-    return A.option_close_pivot(option_chain(spark, data_dir, underlying, expiry_date))
+    options = Inputs(spark, data_dir).options
+    expiry = expiry_date if expiry_date is not None else default_expiry(options, underlying)
+    return A.option_close_pivot(A.chain_rows(options, underlying, expiry))
 
 
 def option_close_wide(spark: SparkSession, data_dir: str, underlying: str = DEFAULT_UNDERLYING,

@@ -60,6 +60,10 @@ INPUT_DDL = {
         "market_type STRING, nse_symbol STRING, status STRING, from_date STRING, to_date STRING, row_count BIGINT, "
         "local_path STRING, r2_prefix STRING, error STRING, started_at STRING, completed_at STRING, updated_at STRING"
     ),
+    "sync_transitions": (
+        "market_type STRING, nse_symbol STRING, seq BIGINT, status STRING, from_date DATE, to_date DATE, "
+        "row_count BIGINT, local_path STRING, r2_prefix STRING, error STRING, changed_at TIMESTAMP_NTZ"
+    ),
     "sync_manifests": MANIFEST_DDL,
     "staged_files": "path STRING, modified_at TIMESTAMP_NTZ, length BIGINT",
     "snapshot_summaries": (

@@ -30,12 +30,9 @@ def read_load_log(spark: SparkSession, lake: str) -> DataFrame:
 
 def write_rejects(rejects: DataFrame, lake: str, job: str) -> None:
     """Replace one job's rejects; other jobs' rejects stay. Reruns do not double them."""
-    cols = [c.split(" ", 1)[0] for c in REJECT_DDL.split(", ")]
-    (
-        rejects.withColumn("job", F.lit(job)).select(*cols)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("job").parquet(_path(lake, "rejects"))
-    )
+    cols = [c.split(" ", 1)[0] for c in REJECT_DDL.split(", ") if not c.startswith("job ")]
+    # The job's partition is written whole, so that a run without rejects clears earlier ones.
+    rejects.select(*cols).write.mode("overwrite").parquet(_path(lake, f"rejects/job={job}"))
 
 
 def read_rejects(spark: SparkSession, lake: str, job: str) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from candlelake.plans import backfill, control, market, publish, responses
+from candlelake.plans import backfill, bars, control, market, publish, responses
 from compare import assert_same_rows, duck
 
 CASES = {
@@ -59,6 +59,9 @@ CASES = {
     "plan_backfill": (backfill.plan_backfill, control.PLAN_BACKFILL_SQL),
     "mark_started": (control.mark_started, control.MARK_STARTED_SQL),
     "mark_completed": (control.mark_completed, publish.MARK_COMPLETED_SQL),
+    "continuous_futures": (bars.continuous_futures, bars.CONTINUOUS_FUTURES_SQL),
+    "daily_bars": (bars.daily_bars, bars.DAILY_BARS_SQL),
+    "futures_basis": (bars.futures_basis, bars.FUTURES_BASIS_SQL),
 }
 
 
