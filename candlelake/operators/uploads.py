@@ -7,10 +7,10 @@ square. Row counts are aggregated per file before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlelake.functions.paths import path_date
+from candlelake.functions.paths import cash_path, path_date, path_symbol
 from candlelake.sources.control import manifest_paths
 from candlelake.sources.files import file_row_counts
 
@@ -166,6 +166,48 @@ def reconcile_manifests(needed: DataFrame, manifests: DataFrame, local_only: boo
     )
 
 
+def manifest_conflicts(reconciled: DataFrame) -> DataFrame:
+    """The symbols whose needed range can't be joined to their unfinished one, as rejects."""
+    return reconciled.where(F.col("action") == "conflict").select(
+        F.lit(None).cast("bigint").alias("response_id"), "nse_symbol", F.lit(None).cast("int").alias("record_pos"),
+        F.lit("manifest_conflict").alias("reject_reason"),
+        F.to_json(F.struct("nse_symbol", "from_date", "to_date")).alias("raw"),
+    )
+
+
+def planned_manifests(reconciled: DataFrame, manifests: DataFrame, symbols: DataFrame,
+                      staged_files: DataFrame) -> DataFrame:
+    """All manifests, those of ``reconciled`` symbols with the range and files decided there.
+
+    A new or reset range starts without files, a conflict changes nothing. Days
+    of a range that are staged already count as fetched, so they are not asked for again.
+    """
+    plan = reconciled.where(F.col("action") != "conflict").select(
+        "nse_symbol", F.col("action").isin("create", "reset").alias("_fresh"), F.col("from_date").alias("_from"),
+        F.col("to_date").alias("_to"))
+    path = F.col("path")
+    staged = (
+        staged_files.select("path", path_symbol(path).alias("nse_symbol"), path_date(path).alias("_day"))
+        .where(path == cash_path(F.col("_day"), F.col("nse_symbol")))
+        .join(plan, "nse_symbol").where(F.col("_day").between(F.col("_from"), F.col("_to")))
+        .groupBy("nse_symbol").agg(F.collect_set("path").alias("_staged"))
+    )
+    codes = symbols.select("nse_symbol", F.col("breeze_code").alias("_code"))
+    empty = F.array().cast("array<string>")
+
+    def kept(files: str) -> Column:
+        return F.when(F.col("_fresh"), empty).otherwise(F.coalesce(files, empty))
+
+    return manifests.join(plan, "nse_symbol", "full").join(staged, "nse_symbol", "left").join(
+        codes, "nse_symbol", "left"
+    ).select(
+        "nse_symbol", F.coalesce("breeze_code", "_code").alias("breeze_code"),
+        F.coalesce("_from", "from_date").alias("from_date"), F.coalesce("_to", "to_date").alias("to_date"),
+        F.array_sort(F.array_union(kept("fetched_files"), F.coalesce("_staged", empty))).alias("fetched_files"),
+        kept("uploaded_files").alias("uploaded_files"),
+    )
+
+
 def publish_gaps(manifests: DataFrame, candles: DataFrame, committed: DataFrame) -> DataFrame:
     """Files whose upload record and commit lineage disagree."""
     paths = (

@@ -89,14 +89,7 @@ def reconcile_manifests(spark: SparkSession, data_dir: str, lake: str | None = N
     """Each needed range against the stored manifest; conflicts are reported per symbol."""
     needed, manifests = reconcile_input(spark, data_dir, **range_args)
     out = U.reconcile_manifests(needed, manifests, local_only)
-    L.write_rejects(
-        out.where(F.col("action") == "conflict").select(
-            F.lit(None).cast("bigint").alias("response_id"), "nse_symbol", F.lit(None).cast("int").alias("record_pos"),
-            F.lit("manifest_conflict").alias("reject_reason"),
-            F.to_json(F.struct("nse_symbol", "from_date", "to_date")).alias("raw"),
-        ),
-        lake or fresh_lake(spark, data_dir), "reconcile_manifests",
-    )
+    L.write_rejects(U.manifest_conflicts(out), lake or fresh_lake(spark, data_dir), "reconcile_manifests")
     return out
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -69,17 +70,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession, lake: str) -> str:
-    """Folder for intermediate tables one job writes to cut its lineage.
+    """A new folder for an intermediate table one job writes to cut its lineage.
 
     Under the cluster's shared ``spark.checkpoint.dir`` when it is set, else
-    under the job's own lake folder; one sub-folder per lake, so concurrent
-    runs never share intermediates.
+    under the job's own lake folder. Every call names another folder, so what
+    one run returns can still be read after the next run in the same lake.
     """
+    run = uuid.uuid4().hex[:12]
     shared = checkpoint_dir(spark)
     if shared:
         digest = hashlib.sha1(lake.rstrip("/").encode()).hexdigest()[:12]
-        return f"{shared.rstrip('/')}/candlelake-work/{digest}"
-    return f"{lake.rstrip('/')}/_work"
+        return f"{shared.rstrip('/')}/candlelake-work/{digest}/{run}"
+    return f"{lake.rstrip('/')}/_work/{run}"
 
 
 def materialize(frame, path: str):

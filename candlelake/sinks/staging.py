@@ -11,6 +11,7 @@ supersedes an older file without deleting it.
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from candlelake.schemas import CASH_COLUMNS, CASH_DDL
 from candlelake.sinks import tables as T
 from candlelake.sinks.logs import _read_or_empty
 
-FETCHED_DDL = "nse_symbol STRING, trade_date DATE, source_path STRING, row_count BIGINT, staged_at TIMESTAMP_NTZ"
+FETCHED_DDL = "nse_symbol STRING, trade_date DATE, source_path STRING, row_count BIGINT, staged_at TIMESTAMP_NTZ, saved_seq BIGINT"
 
 
 def staged_root(lake: str) -> str:
@@ -57,16 +58,16 @@ def write_staged(rows: DataFrame, days: DataFrame, lake: str, staged_at: dt.date
         .partitionBy("trade_date", "nse_symbol")
         .parquet(staged_root(lake))
     )
-    days.withColumn("staged_at", F.lit(staged_at).cast("timestamp_ntz")).write.mode("append").parquet(
-        f"{lake.rstrip('/')}/fetched_days"
-    )
+    days.withColumn("staged_at", F.lit(staged_at).cast("timestamp_ntz")).withColumn(
+        "saved_seq", F.lit(time.time_ns())
+    ).write.mode("append").parquet(f"{lake.rstrip('/')}/fetched_days")
 
 
 def read_fetched_days(spark: SparkSession, lake: str) -> DataFrame:
     """Latest log entry per staged symbol-day."""
     log = _read_or_empty(spark, f"{lake.rstrip('/')}/fetched_days", FETCHED_DDL)
-    w = Window.partitionBy("nse_symbol", "trade_date").orderBy(F.col("staged_at").desc())
-    return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    w = Window.partitionBy("nse_symbol", "trade_date").orderBy(F.col("saved_seq").desc())
+    return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "saved_seq")
 
 
 def read_staged(spark: SparkSession, lake: str) -> DataFrame:
