@@ -16,6 +16,8 @@ host or session time zone.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,18 +76,24 @@ def _iso(text: Column) -> Column:
     return F.when(text.rlike(p), _timestamp_of(y, m, d, hh, mi, ss, frac))
 
 
+def _stripped_once(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """``parse`` of the stripped text, bound to a name so that the rules don't each strip it again."""
+    return F.transform(F.array(strip(text)), parse)[0]
+
+
+def _timestamp(s: Column) -> Column:
+    return F.coalesce(_ymd_hms(s), _iso(s))
+
+
 def parse_timestamp(text: Column, stripped: bool = False) -> Column:
     """Wall-clock TIMESTAMP_NTZ from text; null when empty or unreadable.
 
     Pass ``stripped=True`` when the text has already been through ``strip``.
     """
-    s = text if stripped else strip(text)
-    return F.coalesce(_ymd_hms(s), _iso(s))
+    return _timestamp(text) if stripped else _stripped_once(text, _timestamp)
 
 
-def parse_date(text: Column) -> Column:
-    """DATE from text; null when empty or unreadable."""
-    s = strip(text)
+def _date(s: Column) -> Column:
     ymd = F.when(s.rlike(_YMD), _date_of(*(_int(_group(s, _YMD, i)) for i in (1, 2, 3))))
     dmy4 = F.when(
         s.rlike(_DMY4),
@@ -103,6 +111,11 @@ def parse_date(text: Column) -> Column:
     return F.coalesce(ymd, dmy4, dmy2, F.to_date(_ymd_hms(s)), F.to_date(_iso(s)))
 
 
+def parse_date(text: Column) -> Column:
+    """DATE from text; null when empty or unreadable."""
+    return _stripped_once(text, _date)
+
+
 def is_blank(text: Column) -> Column:
     """Null, or nothing left after stripping."""
     return text.isNull() | (strip(text) == "")
