@@ -1,19 +1,18 @@
-"""Main text of web pages by wrappers inferred for each host.
+"""Main text of web pages, told from the text that a host's pages share.
 
-A page is read as a stream of slots: places for text, named by the elements around them. Streams of one host are
-folded, so that repeated groups count once, and aligned one after the other into a wrapper: an expression without
-alternatives, in which what some pages lack is optional. The wrapper shows which slots the host's pages have; those
-of the article are its main slots, and a page's main text is what stands in them.
+A page is read as blocks of text in slots: places named by the elements around them. Its main slots are those of the
+article, chosen from the slots that the page itself has. What stands there is counted over all pages of a host: text
+that nearly every page with a slot repeats there belongs to the host's template, and the rest is the page's own.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from difflib import SequenceMatcher
+from collections import Counter
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +32,8 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "bre
                "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
 MAIN = {"article", "main"}
-SHARDS = 16
-LONGEST_GROUP = 12
+LEAST_PAGES = 5  # fewer pages with the same text may be copies of one article
+TEMPLATE_SHARE = 0.9
 
 
 def chunks(page: str | None) -> list[tuple[str, str]]:
@@ -78,90 +77,82 @@ def chunks(page: str | None) -> list[tuple[str, str]]:
     return found
 
 
-def fold(slots: list[str]) -> list[str]:
-    """The stream with every directly repeated group of up to ``LONGEST_GROUP`` slots written once."""
-    found: list[str] = []
-    for slot in slots:
-        found.append(slot)
-        size = 1
-        while size <= min(LONGEST_GROUP, len(found) // 2):
-            if found[-size:] == found[-2 * size:-size]:
-                del found[-size:]
-                size = 1
-            else:
-                size += 1
-    return found
-
+def main_slots(sizes: dict[str, int]) -> set[str]:
+    """Slots of the article among a page's slots with the length of their text.
 
-def align(wrapper: list[list], stream: list[list]) -> list[list]:
-    """The wrapper ``[[slot, optional], ...]`` widened to fit a stream of the same form.
-
-    Slots that both have stay as they are; what only one of them has becomes optional.
-    """
-    if not wrapper:
-        return stream
-    out: list[list] = []
-    matcher = SequenceMatcher(None, [s for s, _ in wrapper], [s for s, _ in stream], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            out += [[slot, one or two] for (slot, one), (_, two) in zip(wrapper[a:b], stream[c:d])]
-        else:
-            out += [[slot, True] for slot, _ in wrapper[a:b] + stream[c:d]]
-    optional: dict[str, bool] = {}
-    for slot, may_lack in out:  # a group that moved between pages appears once
-        optional[slot] = optional.get(slot, True) and may_lack
-    slots = fold([slot for slot, _ in out])
-    return [[slot, optional[slot]] for slot in slots]
-
-
-def main_slots(wrapper: list[list]) -> list[str]:
-    """Slots of the article: outside menus, notices and the like, and within an article element if there is one.
-
-    Without such an element, slots that hold nothing but links are left out.
+    They lie outside menus, notices and the like, and within an article element if there is one. Without such an
+    element, slots that hold nothing but links are left out.
     """
-    slots = {slot: slot.split("/") for slot, _ in wrapper}
-    body = {s: parts for s, parts in slots.items()
-            if not any(p.split(".")[0] in ASIDE_TAGS or ASIDE_WORDS.intersection(p.split(".")[1:]) for p in parts)}
-    article = [s for s, parts in body.items() if any(p.split(".")[0] in MAIN for p in parts)]
-    return sorted(article or (s for s in body if not s.endswith("/a") or s[:-2] in body))
-
-
-def _stream(page: str | None) -> str:
-    return json.dumps(fold([slot for slot, text in chunks(page) if text.strip()]))
-
-
-def wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` for ``host, html``: every distinct stream of a host is aligned, in shards and then together."""
-    stream = F.pandas_udf(lambda pages: pd.Series(map(_stream, pages), dtype=object), "string")
-    streams = kept(pages.select("host", stream("html").alias("stream")).groupBy("host", "stream").count())
-
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper: list[list] = []
-        for own in group.sort_values(["count", "stream"], ascending=[False, True])["stream"]:
-            wrapper = align(wrapper, [s if isinstance(s, list) else [s, False] for s in json.loads(own)])
-        return pd.DataFrame({"host": group["host"].iloc[:1], "stream": [json.dumps(wrapper)], "count": [group["count"].sum()]})
-
-    ddl = "host string, stream string, count long"
-    shards = streams.groupBy("host", F.pmod(F.xxhash64("stream"), F.lit(SHARDS)).alias("shard")).applyInPandas(infer, ddl)
-    return shards.groupBy("host").applyInPandas(infer, ddl).select("host", F.col("stream").alias("wrapper"))
-
-
-def extract(page: str | None, wanted: set[str]) -> str:
-    """Text of the wanted slots: references decoded, white space as single spaces, blocks set apart by one."""
-    return " ".join("".join(text if slot in wanted else "\n" for slot, text in chunks(page)).split())
+    slots = {slot: [part.split(".") for part in slot.split("/")] for slot in sizes}
+    body = {slot: parts for slot, parts in slots.items()
+            if not any(tag in ASIDE_TAGS or ASIDE_WORDS.intersection(words) for tag, *words in parts)}
+    article = {slot for slot, parts in body.items() if any(tag in MAIN for tag, *_ in parts)}
+    return article or {slot for slot in body if not slot.endswith("/a") or slot[:-2] in body}
+
+
+def blocks(page: str | None) -> list[tuple[str, str]]:
+    """``(slot, text)`` of the main blocks in page order: references decoded, white space as single spaces."""
+    found = chunks(page)
+    sizes = Counter()
+    for slot, text in found:
+        if text.strip():
+            sizes[slot] += len(text)
+    wanted = main_slots(sizes)
+    out: list[tuple[str, list[str]]] = []
+    edge = True
+    for slot, text in found:
+        edge = edge or text.startswith("\n")
+        if slot in wanted:
+            if edge:
+                out.append((slot.removesuffix("/a"), []))
+            out[-1][1].append(text)
+        edge = slot not in wanted
+    return [(slot, text) for slot, parts in out if (text := " ".join("".join(parts).split()))]
+
+
+def _hash(*parts: str) -> int:
+    return xxhash.xxh64_intdigest("\n".join(parts)) - 2**63
+
+
+def templates(pages: DataFrame) -> DataFrame:
+    """``host, template`` for ``host, html``: hashes of slot and text of the blocks that a host's pages share."""
+    @F.pandas_udf("array<struct<slot: long, block: long>>")
+    def seen(html_pages: pd.Series) -> pd.Series:
+        def of(page: str | None) -> list[dict]:
+            found = {(_hash(slot), _hash(slot, text)) for slot, text in blocks(page)}
+            found |= {(slot, None) for slot, _ in found}  # counts the pages with the slot
+            return [{"slot": slot, "block": block} for slot, block in found]
+
+        return pd.Series(map(of, html_pages), dtype=object)
+
+    counts = pages.select("host", F.explode(seen("html")).alias("seen")).groupBy("host", "seen.slot", "seen.block").agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_PAGES)
+    counts = kept(counts)
+    slots = counts.where("block is null").select("host", "slot", F.col("n").alias("pages"))
+    shared = counts.where("block is not null").join(slots, ["host", "slot"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return shared.groupBy("host").agg(F.collect_set("block").alias("template"))
+
+
+def own_text(page: str | None, template: set[int]) -> str:
+    """The page's main text without its host's template; a page that holds nothing else keeps it."""
+    found = blocks(page)
+    return " ".join([text for slot, text in found if _hash(slot, text) not in template] or [text for _, text in found])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for every row of ``page_id, url, html``; null pages and pages without an article are empty.
+    """``page_id, url, text`` for every row of ``page_id, url, html``; null pages and pages without main text are empty.
 
-    Pages without a host in their URL share one wrapper.
+    Pages without a host in their URL have no template in common.
     """
     own = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-    found = kept(wrappers(own.select("host", "html")))
+    found = kept(templates(own.where("host != ''").select("host", "html")))
 
     @F.pandas_udf("string")
-    def text(html_pages: pd.Series, host_wrappers: pd.Series) -> pd.Series:
-        wanted = {w: set(main_slots(json.loads(w))) for w in host_wrappers.unique()}
-        return pd.Series([extract(p, wanted[w]) for p, w in zip(html_pages, host_wrappers)], dtype=object)
-
-    return own.join(found, "host").select("page_id", "url", text("html", "wrapper").alias("text"))
+    def text(html_pages: pd.Series, hosts: pd.Series, host_templates: pd.Series) -> pd.Series:
+        by_host: dict[str, set[int]] = {}
+        for host, template in zip(hosts, host_templates):
+            if host not in by_host:
+                by_host[host] = set() if template is None else set(template)
+        return pd.Series([own_text(page, by_host[host]) for page, host in zip(html_pages, hosts)], dtype=object)
+
+    return own.join(found, "host", "left").select("page_id", "url", text("html", "host", "template").alias("text"))
