@@ -27,11 +27,14 @@ VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "s
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img"}
 CLOSED_BY_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "dialog", "head", "menu"}
+ASIDE_TAGS = {"nav", "header", "footer", "aside", "button", "dialog", "head", "menu"}
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "comment", "comments", "consent",
                "cookie", "cookies", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                "popup", "promo", "related", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+ASIDE_FORMS = {"form"}
+WHOLE_PAGE = {"html", "body"}
 MAIN = {"article", "main"}
+AROUND = 0.9  # an element with this share of a page's text is around the page, whatever its name
 LEAST_PAGES = 5  # fewer pages with the same text may be copies of one article
 TEMPLATE_SHARE = 0.9
 
@@ -80,14 +83,33 @@ def chunks(page: str | None) -> list[tuple[str, str]]:
 def main_slots(sizes: dict[str, int]) -> set[str]:
     """Slots of the article among a page's slots with the length of their text.
 
-    They lie outside menus, notices and the like, and within an article element if there is one. Without such an
-    element, slots that hold nothing but links are left out.
+    They lie outside menus, notices and the like, and within an article element if the page has one with text.
+    Without such an element, slots that hold nothing but links are left out. Names and forms around nearly all of the
+    text, such as a body with the class ``has-sidebar``, say nothing about it.
     """
     slots = {slot: [part.split(".") for part in slot.split("/")] for slot in sizes}
-    body = {slot: parts for slot, parts in slots.items()
-            if not any(tag in ASIDE_TAGS or ASIDE_WORDS.intersection(words) for tag, *words in parts)}
-    article = {slot for slot, parts in body.items() if any(tag in MAIN for tag, *_ in parts)}
-    return article or {slot for slot in body if not slot.endswith("/a") or slot[:-2] in body}
+    body = {slot: parts for slot, parts in slots.items() if not any(tag in ASIDE_TAGS for tag, *_ in parts)}
+
+    def within(some: dict[str, list[list[str]]]) -> dict[str, list[list[str]]]:
+        """Those of the slots that aren't in an element named as an aside."""
+        below = Counter()
+        for slot, parts in some.items():
+            for k in range(len(parts)):
+                below[str(parts[:k + 1])] += sizes[slot]
+        most = AROUND * sum(sizes[slot] for slot in some)
+
+        def aside(parts: list[list[str]], k: int) -> bool:
+            tag, *words = parts[k]
+            named = tag in ASIDE_FORMS or tag not in WHOLE_PAGE and ASIDE_WORDS.intersection(words)
+            return bool(named) and below[str(parts[:k + 1])] < most
+
+        return {slot: parts for slot, parts in some.items() if not any(aside(parts, k) for k in range(len(parts)))}
+
+    article = within({slot: parts for slot, parts in body.items() if any(tag in MAIN for tag, *_ in parts)})
+    if article:
+        return set(article)
+    rest = within(body)
+    return {slot for slot in rest if not slot.endswith("/a") or slot[:-2] in rest}
 
 
 def blocks(page: str | None) -> list[tuple[str, str]]:
