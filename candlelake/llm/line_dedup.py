@@ -1,167 +1,131 @@
-"""Removing passages that an earlier document already holds, by aligning documents line by line.
+"""Removing passages that an earlier document already holds, wherever they stand in a line or text.
 
-A line is repeated if two documents hold it, and belongs first to the earliest. Only a row of repeated lines with
-enough words can hold a repeated passage, so only such rows look for partners: a document is aligned with every
-earlier document to which one of these lines belongs first. That finds a passage shared by any number of documents
-with one pair for each of them. Aligned blocks with enough words are deleted from the later document.
+A passage is repeated if it has enough words and an earlier document holds the same words in a row. So every run of
+exactly that many words belongs to the earliest document with it, and all others lose its words; longer passages are
+rows of such runs. Few runs are repeated, so short runs are compared first: of those within each possible passage only
+the one with the smallest hash, which is the same one in every document. Long runs are compared only around short ones
+that several documents hold.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from difflib import SequenceMatcher
+import re
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlelake.llm.tables import document_key, kept
 
 LEAST_WORDS = 50
+WORD = re.compile(r"\S+")
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 2**64)
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc, pos, line, words``: hash and number of words of every line that isn't blank, counted from 0."""
-    @F.pandas_udf("array<struct<line: long, words: int>>")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"line": xxhash.xxh64_intdigest(" ".join(words)) - 2**63, "words": len(words)}
-                           for words in map(str.split, (text or "").split("\n")) if words] for text in texts])
+def word_hashes(text: str | None) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(word) for word in (text or "").split()], np.uint64)
 
-    return docs.select(document_key().alias("doc"), F.posexplode(of("text")).alias("pos", "own")).select(
-        "doc", "pos", "own.line", "own.words")
 
+def runs(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every ``n`` words in a row, by the position of the first: a polynomial modulo 2^64."""
+    if len(words) < n:
+        return np.empty(0, np.int64)
+    powers = np.cumprod(np.full(len(words), BASE, np.uint64))
+    sums = np.r_[np.uint64(0), np.cumsum(words * powers)]
+    back = np.cumprod(np.full(len(words) - n + 1, INVERSE, np.uint64))
+    return ((sums[n:] - sums[:-n]) * back).view(np.int64)
 
-def patience(mine: list[int], theirs: list[int]) -> list[tuple[int, int]]:
-    """Pairs of positions of equal lines, rising in both lists.
 
-    Lines that occur once in both lists anchor the alignment, in the longest order that both keep; between anchors
-    the same is done again. A stretch without such lines is matched block by block, the longest first.
+def short_runs(text: str | None, least_words: int) -> np.ndarray:
+    """Short runs of which every passage of ``least_words`` holds at least one, the same in every text."""
+    short = -(-least_words // 2)
+    found = runs(word_hashes(text), short)
+    window = least_words - short + 1
+    return np.unique(sliding_window_view(found, window).min(axis=1)) if len(found) >= window else found[:0]
+
+
+def long_runs(text: str | None, shared: np.ndarray, least_words: int) -> np.ndarray:
+    """Runs of ``least_words`` that hold one of the shared short runs."""
+    words, short = word_hashes(text), -(-least_words // 2)
+    near = sliding_window_view(np.isin(runs(words, short), shared), least_words - short + 1).any(axis=1)
+    return np.unique(runs(words, least_words)[near])
+
+
+def repeated(found: DataFrame) -> DataFrame:
+    """``doc, run, first`` for those rows of ``doc, run`` whose run several documents hold; ``first`` is the earliest."""
+    found = kept(found)
+    # Written, so that a very common run meets its owner in a join that Spark can split.
+    owners = kept(found.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
+    return found.join(owners.select("run", "first"), "run")
+
+
+def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """``doc, runs``: the runs of ``least_words`` that an earlier document holds."""
+    @F.pandas_udf("array<long>")
+    def short(texts: pd.Series) -> pd.Series:
+        return pd.Series([short_runs(text, least_words) for text in texts], dtype=object)
+
+    @F.pandas_udf("array<long>")
+    def long(texts: pd.Series, shared: pd.Series) -> pd.Series:
+        return pd.Series([long_runs(text, own, least_words) for text, own in zip(texts, shared)], dtype=object)
+
+    def by_document(rows: DataFrame) -> DataFrame:
+        return kept(rows.groupBy("doc").agg(F.collect_set("run").alias("runs")))
+
+    texts = docs.select(document_key().alias("doc"), "text")
+    shared = by_document(repeated(texts.select("doc", F.explode(short("text")).alias("run"))))
+    found = texts.join(shared, "doc").select("doc", F.explode(long("text", "runs")).alias("run"))
+    return by_document(repeated(found).where("first < doc"))
+
+
+def without_runs(text: str | None, gone: np.ndarray | None, least_words: int = LEAST_WORDS) -> str | None:
+    """The text without the words of the given runs.
+
+    Of the white space before and after a deleted passage, the one with more line breaks stays.
     """
-    found: list[tuple[int, int]] = []
-    open_parts = [(0, len(mine), 0, len(theirs))]
-    while open_parts:
-        a, b, c, d = open_parts.pop()
-        while a < b and c < d and mine[a] == theirs[c]:
-            found.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and mine[b - 1] == theirs[d - 1]:
-            b, d = b - 1, d - 1
-            found.append((b, d))
-        if a == b or c == d:
-            continue
-        anchors = _longest_rising(_once_in_both(mine, theirs, a, b, c, d))
-        if anchors:
-            for i, j in anchors:
-                open_parts.append((a, i, c, j))
-                found.append((i, j))
-                a, c = i + 1, j + 1
-            open_parts.append((a, b, c, d))
-        else:
-            for i, j, n in SequenceMatcher(None, mine[a:b], theirs[c:d], autojunk=False).get_matching_blocks():
-                found += [(a + i + k, c + j + k) for k in range(n)]
-    return sorted(found)
-
-
-def _once_in_both(mine, theirs, a, b, c, d) -> list[tuple[int, int]]:
-    def single(lines, start, end):
-        at: dict[int, int] = {}
-        for k in range(start, end):
-            at[lines[k]] = -1 if lines[k] in at else k
-        return at
-
-    other = single(theirs, c, d)
-    return [(i, other[line]) for line, i in single(mine, a, b).items() if i >= 0 and other.get(line, -1) >= 0]
-
-
-def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest run of pairs, given in order of the first position, whose second positions rise too."""
-    ends: list[int] = []
-    last: list[int] = []
-    before: list[int] = []
-    for k, (_, j) in enumerate(pairs):
-        at = bisect_left(ends, j)
-        before.append(last[at - 1] if at else -1)
-        if at == len(ends):
-            ends.append(j)
-            last.append(k)
-        else:
-            ends[at], last[at] = j, k
-    found, k = [], last[-1] if last else -1
-    while k >= 0:
-        found.append(pairs[k])
-        k = before[k]
-    return found[::-1]
-
-
-def common_blocks(mine: list[int], at: list[int], words: list[int], theirs: list[int], their_at: list[int],
-                  least_words: int) -> list[int]:
-    """Positions of my lines in aligned blocks of ``least_words`` or more, unbroken in both documents."""
-    found: list[int] = []
-    block: list[int] = []
-    for i, j in [*patience(mine, theirs), (-1, -1)]:
-        if block and (i < 0 or at[i] != at[block[-1]] + 1 or their_at[j] != their_last + 1):
-            if sum(words[k] for k in block) >= least_words:
-                found += [int(at[k]) for k in block]
-            block = []
-        if i >= 0:
-            block.append(i)
-            their_last = their_at[j]
-    return found
-
-
-def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc, lines``: for documents later than a partner, the positions of lines in repeated passages."""
-    lines = kept(lines_of(docs))
-    # Written, so that a very common line meets its owner in a join that Spark can split.
-    owners = kept(lines.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
-    shared = lines.join(owners.select("line", "first"), "line")
-    row = F.col("pos") - F.row_number().over(Window.partitionBy("doc").orderBy("pos"))
-    shared = shared.dropDuplicates(["doc", "pos"]).withColumn("row", row)
-    shared = shared.withColumn("row_words", F.sum("words").over(Window.partitionBy("doc", "row")))
-    shared = kept(shared.where(F.col("row_words") >= least_words).select("doc", "pos", "line", "words", "first"))
-    own = shared.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("pos", "line", "words"))).alias("own"))
-    pairs = shared.where("first < doc").select("doc", "first").distinct()
-
-    @F.pandas_udf("array<int>")
-    def aligned(mine: pd.Series, at: pd.Series, words: pd.Series, theirs: pd.Series, their_at: pd.Series) -> pd.Series:
-        return pd.Series([common_blocks(*(list(x) for x in row), least_words)
-                          for row in zip(mine, at, words, theirs, their_at)])
-
-    both = pairs.join(own, "doc").join(own.select(F.col("doc").alias("first"), F.col("own").alias("other")), "first")
-    cut = both.select("doc", aligned("own.line", "own.pos", "own.words", "other.line", "other.pos").alias("lines"))
-    return cut.where(F.size("lines") > 0).select("doc", F.explode("lines").alias("pos")).groupBy("doc").agg(
-        F.collect_set("pos").alias("lines"))
-
-
-def without_lines(text: str | None, lines) -> str | None:
-    """The text without the given lines, counted over lines that aren't blank."""
-    if lines is None or text is None:
+    if gone is None or text is None:
         return text
-    gone, left, k = set(lines), [], -1
-    for line in text.split("\n"):
-        k += bool(line.strip())
-        if not (line.strip() and k in gone):
-            left.append(line)
-    return "\n".join(left) if any(map(str.strip, left)) else ""
+    words = word_hashes(text)
+    starts = np.flatnonzero(np.isin(runs(words, least_words), gone))
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + least_words, -1)
+    covered = np.cumsum(change) > 0
+    left: list[str] = []
+    end, space, cut = 0, "", False
+    for k, word in enumerate(WORD.finditer(text)):
+        before = text[end:word.start()]
+        space = max(space, before, key=lambda s: s.count("\n")) if cut else before
+        end, cut = word.end(), bool(covered[k])
+        if not cut:
+            left += [space if left or k == 0 else "", word[0]]
+            space = ""
+    return "".join(left) + ("" if cut else text[end:])
 
 
 def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every passage of ``least_words`` or more deleted from all but the earliest document that holds it.
 
-    Earlier means a smaller id, then a smaller text hash; rows without an id come first. White space within lines
-    doesn't count. All rows and columns stay; ``n_chars``, where there is one, follows the text. A document that only
-    repeats others becomes empty. Repeated rows are one document and don't delete each other's lines.
+    Earlier means a smaller id, then a smaller text hash; rows without an id come first. White space and line breaks
+    don't count. All rows and columns stay; ``n_chars``, where there is one, follows the text. A document that only
+    repeats others becomes empty. Repeated rows are one document and don't delete each other's passages.
     """
-    def named(column: str):
+    def named(column: str) -> Column:
         return F.col(f"`{column}`")
 
-    remove = F.pandas_udf(lambda texts, lines: pd.Series(list(map(without_lines, texts, lines)), dtype=object), "string")
+    @F.pandas_udf("string")
+    def remove(texts: pd.Series, gone: pd.Series) -> pd.Series:
+        return pd.Series([without_runs(text, own, least_words) for text, own in zip(texts, gone)], dtype=object)
+
     rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), document_key().alias("doc"))
-    joined = rows.join(repeated_lines(docs, least_words), "doc", "left").select(
-        "row", "lines", remove("row.text", "lines").alias("left"))
+    joined = rows.join(repeated_runs(docs, least_words), "doc", "left").select(
+        "row", F.col("runs").isNotNull().alias("cut"), remove("row.text", "runs").alias("left"))
     new = {"text": F.col("left")}
     if "n_chars" in docs.columns:
         n_chars = F.length("left").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(F.col("lines").isNotNull(), n_chars).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = F.when(F.col("cut"), n_chars).otherwise(F.col("row.n_chars"))
     return joined.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
