@@ -4,7 +4,7 @@ A passage is repeated if it has enough words and an earlier document holds the s
 exactly that many words belongs to the earliest document with it, and all others lose its words; longer passages are
 rows of such runs. Few runs are repeated, so short runs are compared first: of those within each possible passage only
 the one with the smallest hash, which is the same one in every document. Long runs are compared only around short ones
-that several documents hold.
+that different texts hold. Exact copies of a text need no comparison by runs: all but the earliest lose everything.
 """
 
 from __future__ import annotations
@@ -55,16 +55,24 @@ def long_runs(text: str | None, shared: np.ndarray, least_words: int) -> np.ndar
     return np.unique(runs(words, least_words)[near])
 
 
-def repeated(found: DataFrame) -> DataFrame:
-    """``doc, run, first`` for those rows of ``doc, run`` whose run several documents hold; ``first`` is the earliest."""
+def repeated(found: DataFrame, *more: Column) -> DataFrame:
+    """Those rows of ``doc, run`` whose run different texts hold, with more aggregates of each run."""
     found = kept(found)
-    # Written, so that a very common run meets its owner in a join that Spark can split.
-    owners = kept(found.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
-    return found.join(owners.select("run", "first"), "run")
+    # Written, so that a very common run meets its row in a join that Spark can split.
+    shared = kept(found.groupBy("run").agg(
+        F.min("doc.text_hash").alias("least"), F.max("doc.text_hash").alias("most"), *more).where("least < most"))
+    return found.join(shared.drop("least", "most"), "run")
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``doc`` for every document whose whole text an earlier one holds."""
+    keys = texts.select("doc", F.col("doc.text_hash").alias("text_hash"))
+    copied = kept(keys.groupBy("text_hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
+    return keys.join(copied, "text_hash").where("first < doc").select("doc")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc, runs``: the runs of ``least_words`` that an earlier document holds."""
+    """``doc, runs, copy``: runs of ``least_words`` that an earlier document holds, and whether one holds the whole text."""
     @F.pandas_udf("array<long>")
     def short(texts: pd.Series) -> pd.Series:
         return pd.Series([short_runs(text, least_words) for text in texts], dtype=object)
@@ -73,13 +81,13 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     def long(texts: pd.Series, shared: pd.Series) -> pd.Series:
         return pd.Series([long_runs(text, own, least_words) for text, own in zip(texts, shared)], dtype=object)
 
-    def by_document(rows: DataFrame) -> DataFrame:
-        return kept(rows.groupBy("doc").agg(F.collect_set("run").alias("runs")))
-
     texts = docs.select(document_key().alias("doc"), "text")
-    shared = by_document(repeated(texts.select("doc", F.explode(short("text")).alias("run"))))
+    shared = repeated(texts.select("doc", F.explode(short("text")).alias("run")))
+    shared = kept(shared.groupBy("doc").agg(F.collect_set("run").alias("runs")))
     found = texts.join(shared, "doc").select("doc", F.explode(long("text", "runs")).alias("run"))
-    return by_document(repeated(found).where("first < doc"))
+    found = repeated(found, F.min("doc").alias("first")).where("first < doc").select("doc", "run")
+    found = found.unionByName(later_copies(texts).withColumn("run", F.lit(None).cast("long")))
+    return kept(found.groupBy("doc").agg(F.collect_set("run").alias("runs"), F.max(F.col("run").isNull()).alias("copy")))
 
 
 def without_runs(text: str | None, gone: np.ndarray | None, least_words: int = LEAST_WORDS) -> str | None:
@@ -118,14 +126,15 @@ def without_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -
         return F.col(f"`{column}`")
 
     @F.pandas_udf("string")
-    def remove(texts: pd.Series, gone: pd.Series) -> pd.Series:
-        return pd.Series([without_runs(text, own, least_words) for text, own in zip(texts, gone)], dtype=object)
+    def remove(texts: pd.Series, gone: pd.Series, copies: pd.Series) -> pd.Series:
+        return pd.Series(["" if copy and len((text or "").split()) >= least_words else without_runs(text, own, least_words)
+                          for text, own, copy in zip(texts, gone, copies)], dtype=object)
 
     rows = docs.select(F.struct(*map(named, docs.columns)).alias("row"), document_key().alias("doc"))
     joined = rows.join(repeated_runs(docs, least_words), "doc", "left").select(
-        "row", F.col("runs").isNotNull().alias("cut"), remove("row.text", "runs").alias("left"))
+        "row", remove("row.text", "runs", F.coalesce("copy", F.lit(False))).alias("left"))
     new = {"text": F.col("left")}
     if "n_chars" in docs.columns:
         n_chars = F.length("left").cast(docs.schema["n_chars"].dataType)
-        new["n_chars"] = F.when(F.col("cut"), n_chars).otherwise(F.col("row.n_chars"))
+        new["n_chars"] = F.when(F.col("left") != F.col("row.text"), n_chars).otherwise(F.col("row.n_chars"))
     return joined.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
