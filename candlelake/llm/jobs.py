@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlelake.llm import decontamination, line_dedup, packing, page_text, personal_data, quality, simhash, toxicity, url_filter, vector_search
+from candlelake.llm import decontamination, line_dedup, packing, page_text, personal_data, quality, quality_rules, simhash, toxicity, url_filter, vector_search
 from candlelake.llm.tables import table
 
 
@@ -86,6 +86,12 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judged(table(spark, data_dir, "documents"), good)
 
 
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its likeness to the documents labelled good, and whether to keep it."""
+    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return quality_rules.judged(table(spark, data_dir, "documents"), good)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text and its length."""
     found = page_text.main_text(table(spark, data_dir, "pages").select("page_id", "url", "html"))
