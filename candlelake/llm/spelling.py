@@ -24,8 +24,8 @@ from candlelake.llm.tables import kept
 
 RUN = r"[A-Za-zÀ-ÿ]+"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: One word in so many starts a new range of the vocabulary. The starts go to every task: 8 MB for a billion words.
-RANGE_WORDS = 1 << 14
+#: About so many words start a new range of the vocabulary, whatever its size. These words go to every task.
+RANGES = 4096
 SHIFT = 40  # ranges number their nodes and words apart, each from its own multiple of 2^40
 
 
@@ -93,7 +93,8 @@ def with_nodes(words: DataFrame, key: Column, starts: list[str], name: str) -> D
 
 def numbered(words: DataFrame) -> DataFrame:
     """``word, n, id, prefixes, suffixes`` of distinct words: ids in alphabetical order, and the nodes of both tries by depth."""
-    starts = [row[0] for row in words.where(F.xxhash64("word") % RANGE_WORDS == 0).select("word").collect()]
+    every = max(1, words.count() // RANGES)
+    starts = [row[0] for row in words.where(F.xxhash64("word") % every == 0).select("word").collect()]
     ahead = with_nodes(words, F.col("word"), starts, "prefixes").withColumnRenamed("place", "id")
     return with_nodes(ahead, F.reverse("word"), [start[::-1] for start in starts], "suffixes").drop("place")
 

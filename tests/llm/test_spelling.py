@@ -29,10 +29,10 @@ def plain(words):
     return rows
 
 
-@pytest.mark.parametrize("range_words", [1, 4, 1 << 14])
-def test_variants_equal_comparing_all_words(spark, monkeypatch, range_words):
-    monkeypatch.setattr(spelling, "RANGE_WORDS", range_words)
-    rng = random.Random(range_words)
+@pytest.mark.parametrize("ranges", [1, 30, 4096])
+def test_variants_equal_comparing_all_words(spark, monkeypatch, ranges):
+    monkeypatch.setattr(spelling, "RANGES", ranges)
+    rng = random.Random(ranges)
     known = ["".join(rng.choice("abé") for _ in range(rng.randint(4, 8))) for _ in range(150)]
     known += ["aaaaa", "aaaaaa", "aaaaaaa", "ÿÿÿÿÿ", "ÿÿÿÿ", "z" * 3000, "z" * 2999 + "y"]
     words = [w for w in known for _ in range(rng.choice([1, 2, 3, 3, 4, 6, 7, 12, 13, 30]))] + [None] * 5
