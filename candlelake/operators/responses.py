@@ -18,6 +18,7 @@ from candlelake.functions import numbers as N
 from candlelake.functions import variants as V
 from candlelake.functions.dates import parse_timestamp, strip
 from candlelake.schemas import CASH_COLUMNS
+from candlelake.session import small_side
 
 # A request is this tuple, compared exactly.
 REQUEST_KEY = ("nse_symbol", "exchange_code", "product_type", "from_date", "to_date")
@@ -31,36 +32,32 @@ _RECORD_FIELDS = (*TIME_KEYS, "exchange_code", "product_type", *PRICES, *[f"{p}_
                   "volume", "count")
 
 
-def parse_partitions(responses: DataFrame) -> int:
-    """How many tasks should parse ``responses``: at least one per core of the session.
+def spread(responses: DataFrame) -> DataFrame:
+    """Landed responses in enough partitions for parsing, which costs far more a byte than reading.
 
-    Parsing and normalizing JSON costs far more per byte than reading it, so a
-    landing read as few splits (one large file, one row group) is spread over
-    the cluster's cores; a landing already read as many splits keeps them.
+    A landing that is read in as many splits as the session has cores stays where it is read: there are more splits the
+    more bytes have landed. Only a smaller one, such as a single file with one row group, is dealt over the cores.
     """
-    spark = responses.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    setting = str(spark.conf.get("spark.sql.shuffle.partitions", "0"))
-    return max(cores, int(setting) if setting.isdigit() else 0)
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    return responses if responses.rdd.getNumPartitions() >= cores else responses.repartition(cores)
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """``responses`` dealt over the cluster before per-response parsing, whatever the landing's files."""
-    return responses.repartition(parse_partitions(responses), "response_id")
+def _superseded(responses: DataFrame) -> DataFrame:
+    """Ids of responses whose request landed again later. Only ids and times are sorted, never payloads."""
+    latest_first = Window.partitionBy(*REQUEST_KEY).orderBy(F.col("landed_at").desc(), F.col("response_id").desc())
+    ranked = responses.select("response_id", F.row_number().over(latest_first).alias("n"))
+    return small_side(ranked.where("n > 1").select("response_id"))
 
 
-def mark_latest(responses: DataFrame, parse_after: bool = False) -> DataFrame:
-    """Add ``is_latest``: the greatest ``landed_at`` per request, ties to the greater id.
+def mark_latest(responses: DataFrame) -> DataFrame:
+    """Add ``is_latest``: the greatest ``landed_at`` per request, ties to the greater id."""
+    late = _superseded(responses).withColumn("_late", F.lit(True))
+    return responses.join(late, "response_id", "left").select(*responses.columns, F.col("_late").isNull().alias("is_latest"))
 
-    With ``parse_after``, rows are hash-distributed on the request into a
-    fixed number of partitions first: the window needs that distribution
-    anyway, and a fixed count keeps the parse that follows spread over the
-    cores instead of merged into a few tasks.
-    """
-    if parse_after:
-        responses = responses.repartition(parse_partitions(responses), *REQUEST_KEY)
-    w = Window.partitionBy(*REQUEST_KEY).orderBy(F.col("landed_at").desc(), F.col("response_id").desc())
-    return responses.withColumn("is_latest", F.row_number().over(w) == 1)
+
+def latest(responses: DataFrame) -> DataFrame:
+    """The latest landing of each request."""
+    return responses.join(_superseded(responses), "response_id", "left_anti").select(*responses.columns)
 
 
 def with_checks(responses: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlelake.schemas import STATE_COLUMNS
+from candlelake.schemas import STATE_COLUMNS, TRANSITION_DDL
 
 DEFAULT_TARGET = dt.date(2025, 6, 30)
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 6, 0, 0)
@@ -38,11 +38,6 @@ SETS = {
     "completed_at": ("snapshot", "complete"),
     "updated_at": _ALL,
 }
-TRANSITION_DDL = (
-    "market_type STRING, nse_symbol STRING, seq BIGINT, kind STRING, status STRING, from_date DATE, "
-    "to_date DATE, row_count BIGINT, local_path STRING, r2_prefix STRING, error STRING, "
-    "started_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
-)
 
 
 def ascii_upper(c: Column) -> Column:
@@ -246,6 +241,29 @@ def state_history(log: DataFrame) -> DataFrame:
                         *[latest(c) for c in STATE_COLUMNS[2:]])
 
 
+def logged_states(log: DataFrame) -> DataFrame:
+    """Each key's state after its last logged change; keys whose changes never led to a state are left out."""
+    last = state_history(log).groupBy(*KEY).agg(F.max_by(F.struct(*STATE_COLUMNS[2:]), "seq").alias("last"))
+    return last.select(*KEY, "last.*").where(F.col("status").isNotNull())
+
+
+def state_drift(stored: DataFrame, logged: DataFrame) -> DataFrame:
+    """Keys whose stored and logged states differ: ``issue`` and, where both exist, the columns that differ.
+
+    Of a stored error only as much counts as a log keeps.
+    """
+    values = sorted(STATE_COLUMNS[2:])
+    stored = stored.withColumn("error", F.substring("error", 1, ERROR_LIMIT))
+    both = stored.select(*KEY, F.struct(*values).alias("stored")).join(
+        logged.select(*KEY, F.struct(*values).alias("logged")), list(KEY), "full")
+    different = F.array_compact(F.array(*[
+        F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"logged.{c}")), F.lit(c)) for c in values]))
+    issue = (F.when(F.col("stored").isNull(), "not_stored").when(F.col("logged").isNull(), "not_logged")
+             .when(F.size(different) > 0, "drifted"))
+    return both.select(*KEY, issue.alias("issue"), F.when(issue == "drifted", different).alias("drifted_columns")).where(
+        F.col("issue").isNotNull())
+
+
 def symbol_case_conflicts(raw_symbols: DataFrame) -> DataFrame:
     """Master symbols that collide when ASCII case is ignored."""
     return (

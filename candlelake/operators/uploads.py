@@ -47,14 +47,14 @@ def lineage_sources(load_log: DataFrame, market_type: str = "cash") -> DataFrame
     )
 
 
-def classify_uploads(manifests: DataFrame, staged_files: DataFrame, candles: DataFrame,
+def classify_uploads(manifests: DataFrame, staged_files: DataFrame, row_counts: DataFrame,
                      committed: DataFrame) -> DataFrame:
     """Status per distinct (nse_symbol, fetched path), first that applies:
-    missing, uploaded, empty, committed, pending."""
+    missing, uploaded, empty, committed, pending. ``row_counts`` has the rows of each ``source_path``."""
     fetched = manifest_paths(manifests, "fetched_files")
     uploaded = manifest_paths(manifests, "uploaded_files").withColumn("_uploaded", F.lit(True))
     staged = staged_files.select("path").distinct().withColumn("_staged", F.lit(True))
-    counts = file_row_counts(candles).withColumnRenamed("source_path", "path")
+    counts = row_counts.withColumnRenamed("source_path", "path")
     done = committed.select(F.col("source_path").alias("path")).distinct().withColumn("_committed", F.lit(True))
     rows = (
         fetched.join(uploaded, ["nse_symbol", "path"], "left")
@@ -113,9 +113,21 @@ def load_lineage(batches: DataFrame, write_mode: str = "append") -> DataFrame:
     )
 
 
-def synced_row_counts(manifests: DataFrame, candles: DataFrame) -> DataFrame:
-    """Rows behind each manifest's distinct fetched files; 0 when none."""
-    counts = file_row_counts(candles).withColumnRenamed("source_path", "path")
+def rows_lineage(rows: DataFrame, source_paths: str = "[]", file_count: int = 0, write_mode: str = "overwrite") -> DataFrame:
+    """One lineage row per underlying of futures or options candles: date span and rows."""
+    return rows.groupBy("underlying").agg(
+        F.min("trade_date").alias("trade_date_from"), F.max("trade_date").alias("trade_date_to"),
+        F.count(F.lit(1)).alias("row_count"),
+    ).select(
+        F.col("underlying").alias("nse_symbol"), F.lit(0).alias("batch_no"), "trade_date_from", "trade_date_to",
+        F.lit(source_paths).alias("source_paths"), F.lit(write_mode).alias("write_mode"),
+        F.lit(file_count).cast("bigint").alias("file_count"), "row_count",
+    )
+
+
+def synced_row_counts(manifests: DataFrame, row_counts: DataFrame) -> DataFrame:
+    """Rows behind each manifest's distinct fetched files, by the rows of each ``source_path``; 0 when none."""
+    counts = row_counts.withColumnRenamed("source_path", "path")
     per_symbol = manifest_paths(manifests).join(counts, "path").groupBy("nse_symbol").agg(
         F.sum("row_count").alias("_rows")
     )

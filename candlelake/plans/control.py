@@ -14,6 +14,7 @@ from candlelake.operators import uploads as U
 from candlelake.plans.inputs import Inputs, fresh_lake
 from candlelake.session import materialize, work_dir
 from candlelake.sinks import logs as L
+from candlelake.sources.files import file_row_counts
 from candlelake.sources import control as C
 
 
@@ -126,7 +127,7 @@ def committed_cash(inputs: Inputs) -> DataFrame:
 
 
 def classified(inputs: Inputs) -> DataFrame:
-    return U.classify_uploads(inputs.manifests, inputs.staged_files, inputs.candles, committed_cash(inputs))
+    return U.classify_uploads(inputs.manifests, inputs.staged_files, file_row_counts(inputs.candles), committed_cash(inputs))
 
 
 def completions(inputs: Inputs) -> DataFrame:
@@ -135,7 +136,7 @@ def completions(inputs: Inputs) -> DataFrame:
         "nse_symbol").distinct()
     ready = inputs.manifests.where(F.size("fetched_files") > 0).join(blocked, "nse_symbol", "left_anti")
     coverage = S.merge_coverage(inputs.manifests, inputs.states)
-    rows = U.synced_row_counts(inputs.manifests, inputs.candles)
+    rows = U.synced_row_counts(inputs.manifests, file_row_counts(inputs.candles))
     return ready.join(coverage, "nse_symbol").join(rows, "nse_symbol").select(
         "nse_symbol", F.col("coverage_from").alias("from_date"), "to_date", "row_count",
         F.concat(F.lit("data/cash/"), F.col("nse_symbol")).alias("local_path"),
@@ -165,6 +166,18 @@ def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.state_history(Inputs(spark, data_dir).raw("sync_transitions"))
 
 
+def rebuild_state(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Write the stored state table anew from the log of changes; returns every key whose stored state had drifted.
+
+    Keys without a logged state keep their stored one.
+    """
+    lake = lake or fresh_lake(spark, data_dir)
+    inputs = Inputs(spark, data_dir, lake)
+    logged = materialize(S.logged_states(inputs.raw("sync_transitions")), f"{work_dir(spark, lake)}/logged_states")
+    L.write_states(logged.unionByName(inputs.states.join(logged, list(S.KEY), "left_anti")), lake)
+    return S.state_drift(inputs.states, logged)
+
+
 def mark_started(spark: SparkSession, data_dir: str, lake: str | None = None,
                  as_of: dt.datetime = S.DEFAULT_AS_OF) -> DataFrame:
     """State after upserting in_progress for every range ready to sync; transitions appended."""

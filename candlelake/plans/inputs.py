@@ -99,5 +99,5 @@ class Inputs:
 
     def latest_accepted(self) -> DataFrame:
         """Latest landing per request, accepted by the envelope checks, with body and records."""
-        checked = R.with_checks(R.mark_latest(self.responses, parse_after=True))
-        return R.keep_where(checked, F.col("is_latest") & F.col("reject_reason").isNull())
+        checked = R.with_checks(R.latest(R.spread(self.responses)))
+        return R.keep_where(checked, F.col("reject_reason").isNull())

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from candlelake.operators import analytics as A
 from candlelake.operators import conform as K
+from candlelake.operators import uploads as U
 from candlelake.plans.inputs import Inputs, fresh_lake
+from candlelake.sinks import changes
 from candlelake.sinks import logs as L
 from candlelake.sinks import tables as T
 from candlelake.sources import files as S
@@ -112,19 +114,12 @@ def misfiled_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, rows: DataFrame, spec: T.TableSpec, lake: str, loaded_at: dt.datetime) -> DataFrame:
-    T.ensure_table(spark, lake, spec)
-    path = T.table_location(lake, spec)
+    changes.finish(spark, lake, spec)
+    path = T.current_location(spark, lake, spec)
     T.write_table(rows, spec, path, mode="overwrite")
-    T.refresh(spark, spec)
-    lineage = rows.groupBy("underlying").agg(
-        F.min("trade_date").alias("trade_date_from"), F.max("trade_date").alias("trade_date_to"),
-        F.count(F.lit(1)).alias("row_count"),
-    ).select(
-        F.col("underlying").alias("nse_symbol"), F.lit(0).alias("batch_no"), "trade_date_from", "trade_date_to",
-        F.lit("[]").alias("source_paths"), F.lit("overwrite").alias("write_mode"),
-        F.lit(0).cast("bigint").alias("file_count"), "row_count",
-    )
-    L.append_load_log(lineage, lake, spec.market_type, loaded_at)
+    changes.fill(spark, lake, spec, rows)
+    changes.register(spark, lake, spec)
+    L.append_load_log(U.rows_lineage(rows), lake, spec.market_type, loaded_at)
     return T.read_written(spark, spec, path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from candlelake.operators import uploads as U
 from candlelake.plans.control import TYPED_CONTROL_CTES, classified, committed_cash, reconcile_input
 from candlelake.plans.inputs import Inputs, fresh_lake
 from candlelake.schemas import CASH_COLUMNS
+from candlelake.sinks import changes
 from candlelake.sinks import logs as L
 from candlelake.sinks import staging as G
 from candlelake.sinks import tables as T
@@ -63,17 +65,21 @@ def load_lineage(spark: SparkSession, data_dir: str, lake: str | None = None, ba
     lake = lake or fresh_lake(spark, data_dir)
     inputs = Inputs(spark, data_dir)
     batches = U.load_batches(classified(inputs), batch_size)
-    earlier = U.lineage_sources(L.read_load_log(spark, lake))
-    G.publish_files(inputs.candles, batches.select(F.col("path").alias("source_path")), earlier, lake)
-    lineage = U.load_lineage(batches)
-    L.append_load_log(lineage, lake, "cash", loaded_at)
-    return lineage
+    G.publish_files(inputs.candles, _not_published(spark, batches, lake), lake, loaded_at)
+    return U.load_lineage(batches)
+
+
+def _not_published(spark: SparkSession, files: DataFrame, lake: str) -> DataFrame:
+    """``files`` without those that this lake published: earlier, or just now by finishing an interrupted run."""
+    changes.finish(spark, lake, T.CASH)
+    done = U.lineage_sources(L.read_load_log(spark, lake)).withColumnRenamed("source_path", "path")
+    return files.join(done, "path", "left_anti")
 
 
 def synced_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged rows behind each manifest's fetched files."""
     inputs = Inputs(spark, data_dir)
-    return U.synced_row_counts(inputs.manifests, inputs.candles)
+    return U.synced_row_counts(inputs.manifests, S.file_row_counts(inputs.candles))
 
 
 def record_progress(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
@@ -109,36 +115,55 @@ def append_candles(spark: SparkSession, data_dir: str, paths: list[str] | None =
                    lake: str | None = None, loaded_at: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
     """Append the rows of the listed staged files to a candle table in one commit, with lineage.
 
-    By default the list is every pending file of the publish batches.
+    By default the list is every pending file of the publish batches. For futures and options, ``paths`` are Parquet files
+    with the table's declared columns. The same list again after an interrupted run only finishes that run.
     """
     spec = T.spec_for(market_type)
     lake = lake or fresh_lake(spark, data_dir)
+    if paths is not None and not paths:
+        raise ValueError("append_candles needs at least one path")
+    cut_short = changes.finish(spark, lake, spec)
+    if spec is not T.CASH:
+        return _append_files(spark, paths, spec, lake, loaded_at, cut_short)
     inputs = Inputs(spark, data_dir)
     if paths is None:
-        chosen = U.load_batches(classified(inputs)).select("path")
+        chosen = _not_published(spark, U.load_batches(classified(inputs)).select("path"), lake)
     else:
-        if not paths:
-            raise ValueError("append_candles needs at least one path")
-        chosen = spark.createDataFrame([(p,) for p in paths], "path STRING")
-    if spec is not T.CASH:
-        raise ValueError("staged day files hold cash candles; load_options_table and load_futures_table fill the others")
-    T.ensure_table(spark, lake, spec)
-    earlier = U.lineage_sources(L.read_load_log(spark, lake))
-    rows = G.publish_files(inputs.candles, chosen.select(F.col("path").alias("source_path")), earlier, lake)
-    listed = chosen.select(F.col("path")).distinct().join(
-        S.file_row_counts(inputs.candles).withColumnRenamed("source_path", "path"), "path", "left"
-    ).select(path_symbol(F.col("path")).alias("nse_symbol"), "path", F.lit(0).alias("batch_no"),
-             F.coalesce("row_count", F.lit(0)).alias("row_count"))
-    L.append_load_log(U.load_lineage(listed), lake, spec.market_type, loaded_at)
+        chosen = spark.createDataFrame([(p,) for p in paths], "path STRING").distinct()
+    listed = chosen.join(S.file_row_counts(inputs.candles).withColumnRenamed("source_path", "path"), "path", "left").select(
+        path_symbol(F.col("path")).alias("nse_symbol"), "path", F.lit(0).alias("batch_no"),
+        F.coalesce("row_count", F.lit(0)).alias("row_count"))
+    rows = S.scan_staged(inputs.candles, chosen).select(*CASH_COLUMNS)
+    if cut_short is not None:
+        listed = listed.join(U.lineage_sources(cut_short).withColumnRenamed("source_path", "path"), "path", "left_anti")
+    G.publish_files(inputs.candles, listed, lake, loaded_at)
     return rows
 
 
-def relayout_table(spark: SparkSession, data_dir: str, lake: str | None = None, version: str = "2") -> DataFrame:
-    """Rewrite the cash rows in the declared layout at a new location, then switch the table."""
-    lake = lake or fresh_lake(spark, data_dir)
-    rows = Inputs(spark, data_dir).candles.select(*CASH_COLUMNS)
-    target = G.relayout(spark, rows, T.CASH, lake, version)
-    return T.read_written(spark, T.CASH, target)
+def _append_files(spark: SparkSession, paths: list[str] | None, spec: T.TableSpec, lake: str, loaded_at: dt.datetime,
+                  cut_short: DataFrame | None) -> DataFrame:
+    """Append Parquet files of futures or options candles."""
+    if paths is None:
+        raise ValueError(f"name the files to append to {spec.name}")
+    rows = spark.read.schema(spec.ddl).parquet(*paths).select(*spec.columns)
+    listed = json.dumps(sorted(set(paths)), separators=(",", ":"))
+    if cut_short is None or cut_short.where(F.col("source_paths") == listed).isEmpty():
+        changes.change(spark, lake, spec, rows, U.rows_lineage(rows, listed, len(set(paths)), "append"), loaded_at)
+    return rows
+
+
+def relayout_table(spark: SparkSession, data_dir: str, lake: str | None = None) -> DataFrame:
+    """Rewrite a lake's cash table in the declared layout at a new location, then switch the table.
+
+    Without a ``lake``, the candles of the data folder are laid out as a new table.
+    """
+    if lake is None:
+        lake, rows = fresh_lake(spark, data_dir), Inputs(spark, data_dir).candles.select(*CASH_COLUMNS)
+    else:
+        changes.finish(spark, lake, T.CASH)
+        rows = changes.read_table(spark, lake, T.CASH)
+    G.relayout(spark, rows, T.CASH, lake)
+    return changes.read_table(spark, lake, T.CASH)
 
 
 # Reference SQL (DuckDB dialect) stating what the publishing queries return, over

@@ -26,11 +26,12 @@ from candlelake.operators import uploads as U
 from candlelake.plans.control import committed_cash
 from candlelake.plans.inputs import Inputs, fresh_lake
 from candlelake.plans.responses import DEFAULT_STAGED_AT, add_fetched, latest_rows
+from candlelake.sinks import changes
 from candlelake.sinks import logs as L
 from candlelake.sinks import staging as G
 from candlelake.sinks import tables as T
 from candlelake.sources.control import load_manifests
-from candlelake.session import materialize, work_dir
+from candlelake.session import materialize, small_side, work_dir
 
 DEFAULT_AS_OF = S.DEFAULT_AS_OF
 
@@ -54,8 +55,8 @@ def _staged_paths(inputs: Inputs, lake: str) -> DataFrame:
 
 def _staged_candles(inputs: Inputs, lake: str) -> DataFrame:
     """Candles of all staged files; a day staged in this lake replaces the given file."""
-    own = G.read_staged(inputs.spark, lake)
-    return inputs.candles.join(own.select("source_path").distinct(), "source_path", "left_anti").unionByName(own)
+    own = G.read_fetched_days(inputs.spark, lake).select("source_path")
+    return inputs.candles.join(own, "source_path", "left_anti").unionByName(G.read_staged(inputs.spark, lake))
 
 
 def needed_ranges(inputs: Inputs, states: DataFrame, symbols: list[str] | None = None,
@@ -133,17 +134,18 @@ def _accounted(manifests: DataFrame, status: DataFrame) -> DataFrame:
 
 def publish(inputs: Inputs, lake: str, manifests: DataFrame, staged_files: DataFrame, candles: DataFrame,
             loaded_at: dt.datetime, replace: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Publish pending files of unblocked symbols; returns (rows, manifests after, statuses after)."""
+    """Publish pending files of unblocked symbols; returns (rows, manifests after, statuses after).
+
+    Without pending files, no candles are read.
+    """
+    changes.finish(inputs.spark, lake, T.CASH)
+    counts = G.file_counts(inputs.spark, inputs.staged_files, inputs.candles, lake)
     # One row per fetched file; written once since every later write reads it.
-    status = materialize(U.classify_uploads(manifests, staged_files, candles, _committed(inputs, lake)),
+    status = materialize(U.classify_uploads(manifests, staged_files, counts, _committed(inputs, lake)),
                          f"{work_dir(inputs.spark, lake)}/upload_status")
     blocked = status.where(F.col("status") == "missing").select("nse_symbol").distinct()
     pending = status.where(F.col("status") == "pending").join(blocked, "nse_symbol", "left_anti")
-    batches = U.load_batches(pending)
-    T.ensure_table(inputs.spark, lake, T.CASH)
-    earlier = U.lineage_sources(L.read_load_log(inputs.spark, lake))
-    rows = G.publish_files(candles, pending.select(F.col("path").alias("source_path")), earlier, lake)
-    L.append_load_log(U.load_lineage(batches, "overwrite" if replace else "append"), lake, "cash", loaded_at)
+    rows = G.publish_files(candles, U.load_batches(pending), lake, loaded_at, replace)
     published = pending.select("nse_symbol", "path").withColumn("status", F.lit("committed"))
     after = status.join(published.select("nse_symbol", "path"), ["nse_symbol", "path"], "left_anti").select(
         "nse_symbol", "path", "status").unionByName(published)
@@ -152,14 +154,13 @@ def publish(inputs: Inputs, lake: str, manifests: DataFrame, staged_files: DataF
     return rows, progressed, after
 
 
-def _complete(inputs: Inputs, lake: str, manifests: DataFrame, status: DataFrame, candles: DataFrame,
-              as_of: dt.datetime) -> DataFrame:
+def _complete(inputs: Inputs, lake: str, manifests: DataFrame, status: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Record every fully accounted range as completed, unless the state says so already; returns these ranges."""
     changes = _changes(inputs, lake)
     # A start hides the completed range before it, which the new one extends.
     settled = S.current_state(changes.where(F.col("kind").isin("snapshot", "complete")))
     coverage = S.merge_coverage(manifests, settled)
-    counts = U.synced_row_counts(manifests, candles)
+    counts = U.synced_row_counts(manifests, G.file_counts(inputs.spark, inputs.staged_files, inputs.candles, lake))
     done = _accounted(manifests, status).join(manifests, "nse_symbol").join(coverage, "nse_symbol").join(
         counts, "nse_symbol"
     ).select(
@@ -184,7 +185,7 @@ def sync_cash_upload_only(spark: SparkSession, data_dir: str, lake: str | None =
     candles = _staged_candles(inputs, lake)
     rows, manifests, status = publish(inputs, lake, _current_manifests(inputs, lake), _staged_paths(inputs, lake),
                                       candles, loaded_at, replace=False)
-    _complete(inputs, lake, load_manifests(manifests), status, candles, loaded_at)
+    _complete(inputs, lake, load_manifests(manifests), status, loaded_at)
     return rows
 
 
@@ -214,12 +215,13 @@ def sync_cash(spark: SparkSession, data_dir: str, lake: str | None = None, as_of
     candles = _staged_candles(inputs, lake)
     _, manifests, status = publish(inputs, lake, _current_manifests(inputs, lake), _staged_paths(inputs, lake),
                                    candles, as_of, replace=True)
-    done = _complete(inputs, lake, load_manifests(manifests), status, candles, as_of)
+    done = _complete(inputs, lake, load_manifests(manifests), status, as_of)
 
     unfinished = ready.join(done, "nse_symbol", "left_anti").select(
         "nse_symbol", F.col("from_date").alias("_from"), F.col("to_date").alias("_to"))
-    tried = R.mark_latest(inputs.responses).where("is_latest").join(unfinished, "nse_symbol").where(
-        (F.col("from_date") <= F.col("_to")) & (F.col("to_date") >= F.col("_from"))).drop("_from", "_to", "is_latest")
-    failures = R.rejection_errors(tried.repartition(R.parse_partitions(inputs.responses), "response_id"))
+    tried = R.latest(R.spread(inputs.responses)).join(small_side(unfinished), "nse_symbol").where(
+        (F.col("from_date") <= F.col("_to")) & (F.col("to_date") >= F.col("_from"))).drop("_from", "_to")
+    failures = R.rejection_errors(tried)
     L.append_transitions(S.fail_transitions(failures, as_of), lake)
+    L.summarize_transitions(spark, lake)
     return S.current_state(_changes(inputs, lake))

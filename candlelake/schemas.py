@@ -43,13 +43,20 @@ STATE_DDL = (
     "local_path STRING, r2_prefix STRING, error STRING, started_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, "
     "updated_at TIMESTAMP_NTZ"
 )
+# Changes of sync state, in the order of ``seq`` for each key.
+TRANSITION_DDL = (
+    "market_type STRING, nse_symbol STRING, seq BIGINT, kind STRING, status STRING, from_date DATE, "
+    "to_date DATE, row_count BIGINT, local_path STRING, r2_prefix STRING, error STRING, "
+    "started_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ"
+)
 MANIFEST_DDL = (
     "nse_symbol STRING, breeze_code STRING, from_date DATE, to_date DATE, "
     "fetched_files ARRAY<STRING>, uploaded_files ARRAY<STRING>"
 )
 LOAD_LOG_DDL = (
     "market_type STRING, nse_symbol STRING, batch_no INT, trade_date_from DATE, trade_date_to DATE, "
-    "source_paths STRING, write_mode STRING, file_count BIGINT, row_count BIGINT, loaded_at TIMESTAMP_NTZ"
+    "source_paths STRING, write_mode STRING, file_count BIGINT, row_count BIGINT, loaded_at TIMESTAMP_NTZ, "
+    "change_no BIGINT"
 )
 REJECT_DDL = "job STRING, response_id BIGINT, nse_symbol STRING, record_pos INT, reject_reason STRING, raw STRING"
 

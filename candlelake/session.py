@@ -6,7 +6,8 @@ import hashlib
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings for a session built by this package. Adaptive execution re-plans
 # joins at runtime (broadcasting only sides measured to be small) and splits
@@ -22,6 +23,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+MOST_SENT_ROWS = 200_000  # a few MB of ids
 LAKE_DIR_CONF = "spark.candlelake.lakeDir"
 
 
@@ -93,3 +95,24 @@ def materialize(frame, path: str):
     """
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def small_side(frame: DataFrame) -> DataFrame:
+    """A join's narrow side, such as a list of ids, so that the wide side isn't sorted.
+
+    Every task gets the whole list if it is short, and then the wide side isn't shuffled either.
+    """
+    if frame.limit(MOST_SENT_ROWS + 1).count() <= MOST_SENT_ROWS:
+        return F.broadcast(frame)
+    return frame.hint("shuffle_hash")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table. Only for folders that the running job has made itself."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -1,7 +1,7 @@
 """Staged day files, appends, symbol-day replacement and table relayout.
 
-Staged layout: ``staged/cash/trade_date=…/nse_symbol=…``, one zstd file per
-symbol-day. A symbol-day's rows are bounded (one trading session of minutes),
+Staged layout: ``staged/cash/day=…/symbol=…``, one zstd file per symbol-day
+with all declared columns, so that a file can also be read alone. A symbol-day's rows are bounded (one trading session of minutes),
 so hashing on the symbol-day gives each file one task without skew. Every
 staged day, empty ones included, is appended to ``fetched_days`` with its row
 count; the latest entry of a day decides, so a day that became empty
@@ -12,14 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candlelake.functions.paths import cash_path
+from candlelake.functions.paths import cash_path, path_date, path_symbol
+from candlelake.operators.uploads import load_lineage
 from candlelake.schemas import CASH_COLUMNS, CASH_DDL
+from candlelake.sinks import changes as C
 from candlelake.sinks import tables as T
-from candlelake.sinks.logs import _read_or_empty
+from candlelake.sinks.logs import read_or_empty
+from candlelake.sources.files import file_row_counts
 
 FETCHED_DDL = "nse_symbol STRING, trade_date DATE, source_path STRING, row_count BIGINT, staged_at TIMESTAMP_NTZ, saved_seq BIGINT"
 
@@ -51,11 +55,11 @@ def staged_days(rows: DataFrame, responses: DataFrame) -> DataFrame:
 def write_staged(rows: DataFrame, days: DataFrame, lake: str, staged_at: dt.datetime) -> None:
     """Write one file per non-empty symbol-day (replacing it) and log every staged day."""
     (
-        rows.select(*CASH_COLUMNS)
-        .repartition("trade_date", "nse_symbol")
-        .sortWithinPartitions("trade_date", "nse_symbol", "datetime")
+        rows.select(*CASH_COLUMNS, F.col("trade_date").alias("day"), F.col("nse_symbol").alias("symbol"))
+        .repartition("day", "symbol")
+        .sortWithinPartitions("day", "symbol", "datetime")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-        .partitionBy("trade_date", "nse_symbol")
+        .partitionBy("day", "symbol")
         .parquet(staged_root(lake))
     )
     days.withColumn("staged_at", F.lit(staged_at).cast("timestamp_ntz")).withColumn(
@@ -65,7 +69,7 @@ def write_staged(rows: DataFrame, days: DataFrame, lake: str, staged_at: dt.date
 
 def read_fetched_days(spark: SparkSession, lake: str) -> DataFrame:
     """Latest log entry per staged symbol-day."""
-    log = _read_or_empty(spark, f"{lake.rstrip('/')}/fetched_days", FETCHED_DDL)
+    log = read_or_empty(spark, f"{lake.rstrip('/')}/fetched_days", FETCHED_DDL)
     w = Window.partitionBy("nse_symbol", "trade_date").orderBy(F.col("saved_seq").desc())
     return log.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n", "saved_seq")
 
@@ -73,32 +77,42 @@ def read_fetched_days(spark: SparkSession, lake: str) -> DataFrame:
 def read_staged(spark: SparkSession, lake: str) -> DataFrame:
     """Staged candles with ``source_path``, days whose latest entry is empty left out."""
     current = read_fetched_days(spark, lake).where(F.col("row_count") > 0).select("nse_symbol", "trade_date")
-    try:
-        files = spark.read.schema(CASH_DDL).parquet(staged_root(lake))
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            files = spark.createDataFrame([], CASH_DDL)
-        else:
-            raise
+    files = read_or_empty(spark, staged_root(lake), CASH_DDL)
     return files.join(current, ["nse_symbol", "trade_date"], "left_semi").select(
         *CASH_COLUMNS, cash_path(F.col("trade_date"), F.col("nse_symbol")).alias("source_path")
     )
 
 
-def publish_files(candles: DataFrame, paths: DataFrame, earlier: DataFrame, lake: str) -> DataFrame:
-    """Publish the candles of staged ``paths`` to the cash table; returns the rows.
+def file_counts(spark: SparkSession, staged_files: DataFrame, candles: DataFrame, lake: str) -> DataFrame:
+    """``source_path, row_count`` of the given staged files and of the days staged in this lake, which come first.
 
-    Every symbol-day these rows touch is written whole, from ``paths`` and from the ``earlier`` published files. So a
-    run that stopped before its lineage was logged can be repeated without doubling rows, and a file with rows of
-    another day leaves what other files published there.
+    Rows of given files are counted once and kept; later runs only count files that are new or have changed.
     """
-    new = candles.join(paths.select("source_path").distinct(), "source_path", "left_semi")
-    touched = new.select("nse_symbol", "trade_date").distinct()
-    every = candles.join(paths.select("source_path").unionByName(earlier.select("source_path")).distinct(),
-                         "source_path", "left_semi")
-    whole = every.join(touched, ["nse_symbol", "trade_date"], "left_semi").select(*CASH_COLUMNS)
-    T.write_table(whole, T.CASH, T.table_location(lake, T.CASH), mode="overwrite")
-    return new.select(*CASH_COLUMNS)
+    path = f"{lake.rstrip('/')}/file_counts"
+    known = read_or_empty(spark, path, "source_path STRING, modified_at TIMESTAMP_NTZ, row_count BIGINT")
+    listed = staged_files.groupBy(F.col("path").alias("source_path")).agg(F.max("modified_at").alias("modified_at"))
+    new = listed.join(known, ["source_path", "modified_at"], "left_anti")
+    if not new.isEmpty():
+        new.join(file_row_counts(candles), "source_path", "left").select(
+            "source_path", "modified_at", F.coalesce("row_count", F.lit(0)).alias("row_count")).write.mode("append").parquet(path)
+        known = read_or_empty(spark, path, "source_path STRING, modified_at TIMESTAMP_NTZ, row_count BIGINT")
+    own = read_fetched_days(spark, lake).select("source_path", "row_count")
+    given = known.groupBy("source_path").agg(F.max_by("row_count", "modified_at").alias("row_count"))
+    return given.join(own, "source_path", "left_anti").unionByName(own)
+
+
+def publish_files(candles: DataFrame, batches: DataFrame, lake: str, loaded_at: dt.datetime,
+                  replace: bool = False) -> DataFrame:
+    """Publish the candles of the staged files in ``batches`` to the cash table, with lineage; returns the rows.
+
+    The table keeps its other rows. With ``replace``, it drops what it held of the files' own symbol-days.
+    """
+    rows = candles.join(batches.select(F.col("path").alias("source_path")).distinct(), "source_path", "left_semi").select(
+        *CASH_COLUMNS)
+    own = batches.select(path_date(F.col("path")).alias("trade_date"), path_symbol(F.col("path")).alias("nse_symbol"))
+    C.change(candles.sparkSession, lake, T.CASH, rows, load_lineage(batches, "overwrite" if replace else "append"), loaded_at,
+             replaced=own.distinct() if replace else None)
+    return rows
 
 
 def replace_symbol_days(published: DataFrame, replacement: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -115,58 +129,14 @@ def replace_symbol_days(published: DataFrame, replacement: DataFrame, keys: Data
     return kept.select(*CASH_COLUMNS).unionByName(inside.select(*CASH_COLUMNS)), rejected
 
 
-def write_replaced_days(spark: SparkSession, replacement: DataFrame, keys: DataFrame, lake: str) -> None:
-    """Overwrite only the replaced symbol-day partitions of the cash table.
-
-    Keys with rows are written by dynamic partition overwrite. A key left
-    with no rows is cleared by an empty static overwrite of its partition, but
-    only when the table holds that partition: a day that had published rows
-    and now has none is a rare correction, so the list of such partitions is
-    a short control list (empty in the usual run), never candle data.
-    """
-    path = T.table_location(lake, T.CASH)
-    k = keys.select("nse_symbol", "trade_date").distinct()
-    rows = replacement.join(k, ["nse_symbol", "trade_date"], "left_semi")
-    T.write_table(rows, T.CASH, path, mode="overwrite")
-    # Read after the write: partitions of emptied keys were not touched by it.
-    emptied = (
-        k.join(rows.select("nse_symbol", "trade_date").distinct(), ["nse_symbol", "trade_date"], "left_anti")
-        .join(_table_partitions(spark, path), ["nse_symbol", "trade_date"], "left_semi")
-    )
-    empty = spark.createDataFrame([], CASH_DDL).drop("trade_date", "nse_symbol")
-    for key in emptied.toLocalIterator():
-        part = f"{path}/trade_date={key['trade_date'].isoformat()}/nse_symbol={key['nse_symbol']}"
-        empty.write.mode("overwrite").parquet(part)
-
-
-def _table_partitions(spark: SparkSession, path: str) -> DataFrame:
-    """(nse_symbol, trade_date) of the partitions the cash table at ``path`` holds."""
-    try:
-        return spark.read.schema(CASH_DDL).parquet(path).select("nse_symbol", "trade_date").distinct()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], "nse_symbol STRING, trade_date DATE")
-        raise
-
-
-def relayout(spark: SparkSession, rows: DataFrame, spec: T.TableSpec, lake: str, version: str) -> str:
-    """Rewrite ``rows`` to a new location in the spec's layout and point the table at it.
+def relayout(spark: SparkSession, rows: DataFrame, spec: T.TableSpec, lake: str, version: str | None = None) -> None:
+    """Rewrite ``rows`` in the spec's layout to a new location, then make that the table.
 
-    The old location is left in place; the table switches only after the new
-    files are fully written. Properties that differ are set, the format
-    version never.
+    The old location is left in place; the table moves only after the new files are fully written. Properties that
+    differ are set, the format version never.
     """
-    target = f"{T.table_location(lake, spec)}-v{version}"
-    T.write_table(rows, spec, target, mode="overwrite")
-    T.ensure_table(spark, lake, spec)
-    spark.sql(f"ALTER TABLE {spec.name} SET LOCATION '{target}'")
-    T.refresh(spark, spec)
-    current = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {spec.name}").collect()}
-    props = spec.table_properties()
-    comment = props.pop("comment")
-    changed = {k: v for k, v in props.items() if current.get(k) != v}
-    if changed:
-        text = ", ".join(f"'{k}' = '{v}'" for k, v in changed.items())
-        spark.sql(f"ALTER TABLE {spec.name} SET TBLPROPERTIES ({text})")
-    spark.sql(f"COMMENT ON TABLE {spec.name} IS '{comment}'")
-    return target
+    version = version or uuid.uuid4().hex[:12]
+    T.write_table(rows, spec, T.table_location(lake, spec, version))
+    C.fill(spark, lake, spec, rows)
+    T.move_table(spark, lake, spec, version)
+    C.register(spark, lake, spec)

@@ -57,8 +57,25 @@ def test_normalizing_parses_each_response_once(spark, sample_dir):
         assert frame._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
 
 
-def test_responses_are_dealt_over_the_cores(spark, sample_dir):
+def test_few_splits_are_dealt_over_the_cores(spark, sample_dir):
     raw = responses.Inputs(spark, sample_dir).responses.coalesce(1)
     dealt = responses.R.spread(raw)
-    assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in _plan(dealt)
     assert dealt.count() == raw.count()
+
+
+def test_payloads_in_many_files_are_neither_shuffled_nor_sorted(spark, mid_dir, tmp_path):
+    raw = responses.Inputs(spark, mid_dir).responses
+    raw.repartition(12).write.parquet(str(tmp_path / "provider_responses.parquet"))
+    spark.conf.set("spark.sql.files.openCostInBytes", "64m")
+    try:
+        inputs = responses.Inputs(spark, str(tmp_path))
+        for frame in (inputs.latest_accepted(), responses.scan_responses(spark, str(tmp_path)),
+                      responses.clean_numeric_columns(spark, str(tmp_path))):
+            for line in _plan(frame).splitlines():
+                assert not ("payload" in line and ("Exchange" in line or "Sort" in line)), line
+            shuffles = frame._jdf.queryExecution().optimizedPlan().toString()
+            assert "Repartition" not in shuffles
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert inputs.latest_accepted().count() == responses.Inputs(spark, mid_dir).latest_accepted().count()

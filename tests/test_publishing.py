@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
+import pytest
 from pyspark.sql import functions as F
 
-from candlelake.operators import analytics
-from candlelake.schemas import CASH_DDL
-from candlelake.sinks import logs, staging
+from candlelake.operators import analytics, uploads
+from candlelake.plans.publish import append_candles
+from candlelake.schemas import CASH_COLUMNS, CASH_DDL, OPTION_DDL
+from candlelake.sinks import changes, logs, staging
 from candlelake.sinks import tables as T
 from candlelake.sources import control
 
 DAYS = [dt.date(2025, 3, 10), dt.date(2025, 3, 11)]
+LOADED = dt.datetime(2025, 3, 12)
 
 
 def candles(spark, rows):
@@ -23,26 +27,114 @@ def candles(spark, rows):
 
 
 def published(spark, lake):
-    rows = T.read_written(spark, T.CASH, T.table_location(lake, T.CASH)).select("trade_date", F.minute("datetime")).collect()
-    return sorted((DAYS.index(day), minute) for day, minute in rows)
+    """The cash table's rows as the library reads them, after checking that the catalog shows the same."""
+    rows = changes.read_table(spark, lake, T.CASH)
+    by_name = spark.table("cash.ohlcv").select(*rows.columns)
+    assert sorted(map(tuple, by_name.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+    return sorted((DAYS.index(r["trade_date"]), r["datetime"].minute, r["close"]) for r in rows.collect())
 
 
-def paths(spark, *names):
-    return spark.createDataFrame([(n,) for n in names], "source_path STRING")
+def files(spark, *names):
+    """Batches of staged files as the publishing jobs list them."""
+    rows = [("KUMBH", f"data/cash/2025/03/{DAYS[d].day}/{n}.parquet", 0, 1) for n, d in names]
+    return spark.createDataFrame(rows, "nse_symbol STRING, path STRING, batch_no INT, row_count BIGINT")
 
 
-def test_a_repeated_publish_writes_every_row_once(spark, lake):
-    own = candles(spark, [("a", 0, 1), ("a", 0, 1), ("a", 0, 2), ("b", 1, 3)])
-    for _ in range(2):  # as if the first run had stopped before logging its lineage
-        assert staging.publish_files(own, paths(spark, "a", "b"), paths(spark).where("false"), lake).count() == 4
-        assert published(spark, lake) == [(0, 1), (0, 1), (0, 2), (1, 3)]
+def publish(spark, lake, own, *names):
+    batches = files(spark, *names)
+    own = own.withColumn("source_path", F.concat(F.lit("data/cash/2025/03/"), F.col("source_path"), F.lit(".parquet")))
+    return staging.publish_files(own, batches, lake, LOADED)
 
 
-def test_a_misfiled_row_leaves_published_rows_alone(spark, lake):
-    own = candles(spark, [("a", 0, 1), ("a", 0, 2), ("b", 0, 9), ("b", 1, 3)])
-    staging.publish_files(own, paths(spark, "a"), paths(spark).where("false"), lake)
-    staging.publish_files(own, paths(spark, "b"), paths(spark, "a"), lake)
-    assert published(spark, lake) == [(0, 1), (0, 2), (0, 9), (1, 3)]
+def test_appends_keep_what_the_table_holds(spark, lake):
+    own = candles(spark, [("10/a", 0, 1), ("10/a", 0, 1), ("11/b", 0, 9), ("11/b", 1, 3)])
+    assert publish(spark, lake, own, ("a", 0)).count() == 2
+    assert publish(spark, lake, own, ("b", 1)).count() == 2  # a file with a row of the day before
+    assert published(spark, lake) == [(0, 1, 1.5), (0, 1, 1.5), (0, 9, 1.5), (1, 3, 1.5)]
+
+
+def replace(spark, lake, rows, days):
+    keys = spark.createDataFrame([("KUMBH", DAYS[d]) for d in days], "nse_symbol STRING, trade_date DATE")
+    lineage = uploads.load_lineage(files(spark, *[("KUMBH", d) for d in days]), "overwrite")
+    changes.change(spark, lake, T.CASH, rows, lineage, LOADED, replaced=keys)
+
+
+def test_an_append_after_a_replacement_keeps_the_replaced_rows(spark, lake):
+    own = candles(spark, [("10/a", 0, 1), ("11/b", 1, 3), ("10/c", 0, 7)])
+    publish(spark, lake, own, ("a", 0), ("b", 1))
+    replace(spark, lake, candles(spark, [("", 0, 1)]).withColumn("close", F.lit(9.0)), [0])
+    publish(spark, lake, own, ("c", 0))
+    assert published(spark, lake) == [(0, 1, 9.0), (0, 7, 1.5), (1, 3, 1.5)]
+
+
+def test_emptied_days_stay_empty_until_they_are_filled_again(spark, lake):
+    own = candles(spark, [("10/a", 0, 1), ("11/b", 1, 3), ("10/c", 0, 7)])
+    publish(spark, lake, own, ("a", 0), ("b", 1))
+    replace(spark, lake, own.limit(0), [0])
+    assert published(spark, lake) == [(1, 3, 1.5)]
+    publish(spark, lake, own, ("c", 0))
+    assert published(spark, lake) == [(0, 7, 1.5), (1, 3, 1.5)]
+
+
+def test_the_next_run_finishes_an_interrupted_change(spark, lake, monkeypatch):
+    own = candles(spark, [("10/a", 0, 1), ("11/b", 1, 3)])
+
+    def stop(*_):
+        raise InterruptedError
+
+    for step in ("write_table", "ensure_table"):  # before and after the partitions are overwritten
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(T, step, stop)
+            publish(spark, lake, own, ("a", 0))
+        finished = changes.finish(spark, lake, T.CASH)
+        assert uploads.lineage_sources(finished).count() == 1
+        assert changes.finish(spark, lake, T.CASH) is None
+    assert published(spark, lake) == [(0, 1, 1.5)] * 2
+    assert logs.read_load_log(spark, lake).count() == 2
+
+
+def test_a_moved_table_shows_only_the_new_rows(spark, tmp_path):
+    first, second = str(tmp_path / "one"), str(tmp_path / "two")
+    own = candles(spark, [("10/a", 0, 1), ("11/b", 1, 3)])
+    publish(spark, first, own, ("a", 0), ("b", 1))
+    publish(spark, second, own, ("b", 1))
+    assert published(spark, second) == [(1, 3, 1.5)]
+    staging.relayout(spark, changes.read_table(spark, second, T.CASH).withColumn("close", F.lit(2.5)), T.CASH, second)
+    assert published(spark, second) == [(1, 3, 2.5)]
+    publish(spark, second, own, ("a", 0))
+    assert published(spark, second) == [(0, 1, 1.5), (1, 3, 2.5)]
+    properties = {r["key"]: r["value"] for r in spark.sql("SHOW TBLPROPERTIES cash.ohlcv").collect()}
+    assert {properties[k] for k in T.TABLE_PROPERTIES} == {"zstd", "false", "20", "10"}
+
+
+def test_a_table_can_have_another_name(spark, lake):
+    spark.conf.set("spark.candlelake.table.future", "derivatives.futures_minutes")
+    try:
+        changes.register(spark, lake, T.FUTURE)
+        assert set(spark.table("derivatives.futures_minutes").columns) == set(T.FUTURE.columns)
+    finally:
+        spark.conf.unset("spark.candlelake.table.future")
+
+
+def test_option_files_are_appended_once_in_order(spark, tmp_path, lake):
+    at = dt.datetime(2025, 3, 10, 10, 0)
+    row = (at, DAYS[0], "KUMBH", "NFO", None, 155.5, "CE", 1.0, 2.0, 0.5, 1.5, 10, 3, at)
+    path = str(tmp_path / "more")
+    spark.createDataFrame([row, row], OPTION_DDL).write.parquet(path)
+    for n in (2, 4):
+        assert append_candles(spark, str(tmp_path), [path], "options", lake).count() == 2
+        assert changes.read_table(spark, lake, T.OPTIONS).count() == n
+    with pytest.raises(ValueError):
+        append_candles(spark, str(tmp_path), [path], "bonds", lake)
+
+
+def test_a_staged_file_holds_all_columns_in_order(spark, lake):
+    rows = candles(spark, [("a", 0, 2), ("a", 0, 1)])
+    staging.write_staged(rows, spark.createDataFrame([("KUMBH", DAYS[0], "p", 2)], "nse_symbol STRING, trade_date DATE, source_path STRING, row_count BIGINT"), lake, LOADED)
+    (file,) = glob.glob(f"{staging.staged_root(lake)}/*/*/*.parquet")
+    alone = spark.read.parquet(file)
+    assert alone.columns == list(CASH_COLUMNS)
+    assert [r["datetime"].minute for r in alone.collect()] == [1, 2]
 
 
 def test_transitions_are_numbered_on(spark, lake):
