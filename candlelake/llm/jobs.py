@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +12,17 @@ from candlelake.llm import decontamination, line_dedup, packing, page_text, pers
 from candlelake.llm.tables import table
 
 
-def tokenizer_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> str:
-    """A tokenizer's rank file from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="ascii") as file:
-        return file.read()
+def tokenizer(folder: str | None = None, name: str = "byte_bpe_50k") -> dict:
+    """A tokenizer's ranks and marks from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(f"{path}.tiktoken", encoding="ascii") as ranks, open(f"{path}.json", encoding="utf-8") as whole:
+        added = json.load(whole)["added_tokens"]
+        return {"ranks": ranks.read(), "marks": tuple((token["content"], token["id"]) for token in added)}
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's pieces with their place in training sequences of 2048 tokens."""
-    pieces = packing.tokenize(table(spark, data_dir, "documents"), tokenizer_ranks(), with_ids=False)
+    pieces = packing.tokenize(table(spark, data_dir, "documents"), **tokenizer(), with_ids=False)
     return packing.pack(pieces)
 
 

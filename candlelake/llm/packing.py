@@ -53,6 +53,8 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text. A byte-level vocabulary never joins a space to what stands before it."""
+        if any(map(text.__contains__, self.tokenizer.special_tokens_set)):
+            return array("I", self.tokenizer.encode(text, allowed_special="all")).tobytes()
         if LOOSE_SPACE.search(text):
             return self.ids(text)
         first, *words = text.split(" ")
@@ -60,10 +62,13 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=1)
-def word_ids(ranks: str) -> WordIds:
-    """A byte-level tokenizer from the text of its rank file: a token in base64 and its id on each line."""
+def word_ids(ranks: str, marks: tuple[tuple[str, int], ...] = ()) -> WordIds:
+    """A byte-level tokenizer from the text of its rank file: a token in base64 and its id on each line.
+
+    ``marks`` are texts with an id of their own, such as the end of a text, wherever they stand.
+    """
     by_token = {base64.b64decode(token): int(i) for token, i in map(str.split, ranks.splitlines())}
-    return WordIds(tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=by_token, special_tokens={}))
+    return WordIds(tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=by_token, special_tokens=dict(marks)))
 
 
 def cut(n_tokens: int, most: int) -> Iterator[tuple[int, int]]:
@@ -74,17 +79,17 @@ def cut(n_tokens: int, most: int) -> Iterator[tuple[int, int]]:
         start, length = start + length, most
 
 
-def tokenize(docs: DataFrame, ranks: str, end_id: int = 0, most: int = SEQUENCE_TOKENS,
-             with_ids: bool = True) -> DataFrame:
+def tokenize(docs: DataFrame, ranks: str, marks: tuple[tuple[str, int], ...] = (), end_id: int = 0,
+             most: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
     """Pieces of every document: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
 
-    ``ranks`` is the text of a byte-level tokenizer's rank file; its marks inside a text are ordinary text. A null text counts as empty and gives one
-    piece that holds the end mark. ``ids`` are unsigned little-endian 32-bit numbers.
+    ``ranks`` and ``marks`` are those of ``word_ids``. A null text counts as empty and gives one piece that holds the end
+    id. ``ids`` are unsigned little-endian 32-bit numbers.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_ids(ranks).encode
+        encode = word_ids(ranks, marks).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
@@ -238,4 +243,6 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
     rest = first.where(~full).select(*names)
     groups = max(1, -(-rest.count() // GROUP_PIECES))
     dealt = rest.withColumn("group_no", F.monotonically_increasing_id() % groups)
+    # A fixed count, since small partitions would be merged, and their groups packed one after the other.
+    dealt = dealt.repartition(-(-groups // 2), "group_no")
     return first.where(full).unionByName(dealt.groupBy("group_no").applyInPandas(anew, placed))
