@@ -37,6 +37,7 @@ MAIN = {"article", "main"}
 AROUND = 0.9  # an element with this share of a page's text is around the page, whatever its name
 LEAST_PAGES = 5  # fewer pages with the same text may be copies of one article
 TEMPLATE_SHARE = 0.9
+LEAST_OWN = 0.2  # share of a page's main text
 
 
 def chunks(page: str | None) -> list[tuple[str, str]]:
@@ -156,9 +157,14 @@ def templates(pages: DataFrame) -> DataFrame:
 
 
 def own_text(page: str | None, template: set[int]) -> str:
-    """The page's main text without its host's template; a page that holds nothing else keeps it."""
+    """The page's main text without its host's template.
+
+    Where nearly all text is shared, the host's pages are copies of one article, and all of it stays.
+    """
     found = blocks(page)
-    return " ".join([text for slot, text in found if _hash(slot, text) not in template] or [text for _, text in found])
+    own = [text for slot, text in found if _hash(slot, text) not in template]
+    everything = [text for _, text in found]
+    return " ".join(own if sum(map(len, own)) >= LEAST_OWN * sum(map(len, everything)) else everything)
 
 
 def main_text(pages: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Deciding on URLs by host rules and, where none fits, by path templates learned for each host.
 
-A host's URLs form a tree of path segments. At every level frequent segments keep their name and the others, such as
-article numbers, become a wildcard. Named branches whose share of blocked URLs doesn't differ from their siblings'
-join the wildcard too. A template is rejected if the labelled URLs below it are blocked almost without exception.
+A host's URLs form a tree of path segments. At every level segments that look like a page's own, such as article numbers,
+become a wildcard; the others keep their name, however few URLs they have. Named branches whose share of blocked URLs
+doesn't differ from their siblings' join the wildcard too. A template is rejected if the labelled URLs below it are blocked almost without exception.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from candlelake.llm.tables import kept
 
 LEVELS = 4
-LEAST_URLS = 10
-LEAST_SHARE = 0.02
+#: Segments of single pages: with a digit, of several words or long.
+OWN_SEGMENT = r"[0-9]|[^-_.][-_.][^-_.]+[-_.]|.{25}"
 LEAST_LABELS = 5
 DIFFERENT = 1.96  # standard errors between two shares
 LEAST_PURITY = 0.8
@@ -63,16 +63,15 @@ def with_templates(urls: DataFrame, levels: int = LEVELS) -> DataFrame:
         step = rows.withColumn("segment", F.get(rest, F.lit(level)))
         step = kept(step)
         branch = step.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.count(F.lit(1)).alias("n"), F.count("blocked").alias("labels"), F.count_if("blocked").alias("bad"))
+            F.count("blocked").alias("labels"), F.count_if("blocked").alias("bad"))
         whole = branch.groupBy("host", "template").agg(
-            F.sum("n").alias("all_n"), F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
+            F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
         other_labels, other_bad = F.col("all_labels") - F.col("labels"), F.col("all_bad") - F.col("bad")
         pooled = F.col("all_bad") / F.col("all_labels")
         error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labels") + 1 / other_labels))
         alike = (F.col("labels") >= LEAST_LABELS) & (other_labels >= LEAST_LABELS) & (
             F.abs(F.col("bad") / F.col("labels") - other_bad / other_labels) <= DIFFERENT * error)
-        frequent = F.col("n") >= F.greatest(F.lit(LEAST_URLS), LEAST_SHARE * F.col("all_n"))
-        named = branch.join(whole, ["host", "template"]).where(frequent & ~F.coalesce(alike, F.lit(False))).select(
+        named = branch.join(whole, ["host", "template"]).where(~F.col("segment").rlike(OWN_SEGMENT) & ~F.coalesce(alike, F.lit(False))).select(
             "host", "template", "segment", F.lit(True).alias("named"))
         name = F.when(F.col("segment").isNull(), "").when(F.col("named"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         rows = step.join(kept(named), ["host", "template", "segment"], "left").withColumn(
