@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, in pieces with their place in training sequences."""
     small_batches(spark)
-    return packing.pack(packing.tokenize(docs, jobs.tokenizer_ranks()))
+    return packing.pack(packing.tokenize(docs, **jobs.tokenizer()))
 
 
 STAGES = [
