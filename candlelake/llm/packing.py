@@ -41,6 +41,7 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: tiktoken.Encoding):
         self.tokenizer = tokenizer
+        self.marks = tuple(tokenizer.special_tokens_set)
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode_ordinary(text)).tobytes()
@@ -53,7 +54,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text. A byte-level vocabulary never joins a space to what stands before it."""
-        if any(map(text.__contains__, self.tokenizer.special_tokens_set)):
+        if any(mark in text for mark in self.marks):
             return array("I", self.tokenizer.encode(text, allowed_special="all")).tobytes()
         if LOOSE_SPACE.search(text):
             return self.ids(text)
@@ -244,5 +245,5 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
     groups = max(1, -(-rest.count() // GROUP_PIECES))
     dealt = rest.withColumn("group_no", F.monotonically_increasing_id() % groups)
     # A fixed count, since small partitions would be merged, and their groups packed one after the other.
-    dealt = dealt.repartition(-(-groups // 2), "group_no")
+    dealt = dealt.repartition(-(-groups // 8), "group_no")
     return first.where(full).unionByName(dealt.groupBy("group_no").applyInPandas(anew, placed))
