@@ -83,23 +83,31 @@ def daily_bars(candles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("minutes"))
 
 
+def with_latest_price(moments: DataFrame, cash: DataFrame) -> DataFrame:
+    """``moments`` with ``spot``: datetime and close of the latest price of ``nse_symbol`` that day, up to the same minute.
+
+    Prices and moments are merged in time order within a symbol's day, which replaces a join on time ranges.
+    """
+    prices = cash.where(~F.isnan("close")).select(
+        "nse_symbol", "datetime", "ingested_at", "close", F.struct("datetime", "close").alias("spot"))
+    merged = moments.withColumn("is_moment", F.lit(True)).unionByName(
+        prices.withColumn("is_moment", F.lit(False)), allowMissingColumns=True)
+    so_far = Window.partitionBy("nse_symbol", F.to_date("datetime")).orderBy(
+        "datetime", "is_moment", "ingested_at", "close").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = merged.withColumn("spot", F.last("spot", ignorenulls=True).over(so_far)).where("is_moment")
+    return last.select(*moments.columns, "spot")
+
+
 def futures_basis(futures: DataFrame, symbols: DataFrame, cash: DataFrame) -> DataFrame:
     """Every future's close beside the latest price of its stock on the same day, up to the same minute.
 
-    A broker code stands for each symbol that has it. Without a price that day the spot columns are null. Stock and
-    futures minutes are merged in time order within a symbol's day, which replaces a join on time ranges.
+    A broker code stands for each symbol that has it. Without a price that day the spot columns are null.
     """
     codes = symbols.select("nse_symbol", F.col("breeze_code").alias("stock_code")).distinct()
     own = futures.where(~F.isnan("close")).join(codes, "stock_code").groupBy(
         "nse_symbol", "expiry_date", "datetime").agg(F.max("close").alias("futures_close"))
     traded = futures.select("stock_code").distinct().join(codes, "stock_code").select("nse_symbol").distinct()
-    spot = cash.where(~F.isnan("close")).join(traded, "nse_symbol", "left_semi").select(
-        "nse_symbol", "datetime", "ingested_at", "close", F.struct("datetime", "close").alias("spot"))
-    merged = own.withColumn("is_future", F.lit(True)).unionByName(
-        spot.withColumn("is_future", F.lit(False)), allowMissingColumns=True)
-    so_far = Window.partitionBy("nse_symbol", F.to_date("datetime")).orderBy(
-        "datetime", "is_future", "ingested_at", "close").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last = merged.withColumn("spot", F.last("spot", ignorenulls=True).over(so_far)).where("is_future")
-    return last.select("nse_symbol", "expiry_date", "datetime", "futures_close",
-                       F.col("spot.datetime").alias("spot_time"), F.col("spot.close").alias("spot_close"),
-                       (F.col("futures_close") - F.col("spot.close")).alias("basis"))
+    return with_latest_price(own, cash.join(traded, "nse_symbol", "left_semi")).select(
+        "nse_symbol", "expiry_date", "datetime", "futures_close",
+        F.col("spot.datetime").alias("spot_time"), F.col("spot.close").alias("spot_close"),
+        (F.col("futures_close") - F.col("spot.close")).alias("basis"))

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from candlelake.plans import backfill, bars, control, market, publish, responses
+from candlelake.plans import backfill, bars, control, market, options, publish, responses
 from compare import assert_same_rows, duck
 
 CASES = {
@@ -62,6 +62,8 @@ CASES = {
     "continuous_futures": (bars.continuous_futures, bars.CONTINUOUS_FUTURES_SQL),
     "daily_bars": (bars.daily_bars, bars.DAILY_BARS_SQL),
     "futures_basis": (bars.futures_basis, bars.FUTURES_BASIS_SQL),
+    "max_pain": (options.max_pain, options.MAX_PAIN_SQL),
+    "suspect_candles": (options.suspect_candles, options.SUSPECT_CANDLES_SQL),
 }
 
 
