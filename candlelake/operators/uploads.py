@@ -7,7 +7,9 @@ square. Row counts are aggregated per file before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlelake.functions.paths import cash_path, path_date, path_symbol
@@ -17,6 +19,7 @@ from candlelake.sources.files import file_row_counts
 CASH_TABLE = "cash.ohlcv"
 STATUSES = ("missing", "uploaded", "empty", "committed", "pending")
 BATCH_SIZE = 25
+KEPT_DAYS, KEPT_COMMITS = 30, 10  # declared retention of the candle tables' history
 
 
 def committed_sources(snapshots: DataFrame, table_name: str = CASH_TABLE) -> DataFrame:
@@ -25,16 +28,37 @@ def committed_sources(snapshots: DataFrame, table_name: str = CASH_TABLE) -> Dat
     From ``source_path`` when non-empty, and from each element of the JSON
     list ``source_paths``; empty values and lists that do not parse add nothing.
     """
-    mine = snapshots.where(F.col("table_name") == table_name)
-    single = mine.select(F.try_element_at("summary", F.lit("source_path")).alias("source_path"))
-    listed = mine.select(
-        F.explode(F.from_json(F.try_element_at("summary", F.lit("source_paths")), "array<string>")).alias("source_path")
-    )
-    return (
-        single.unionByName(listed)
-        .where(F.col("source_path").isNotNull() & (F.col("source_path") != ""))
-        .distinct()
-    )
+    return recorded_sources(snapshots.where(F.col("table_name") == table_name)).select("source_path").distinct()
+
+
+def recorded_sources(snapshots: DataFrame) -> DataFrame:
+    """``snapshot_id, table_name, source_path`` for every staged path that a commit records."""
+    commit = ["snapshot_id", "table_name"]
+    single = snapshots.select(*commit, F.try_element_at("summary", F.lit("source_path")).alias("source_path"))
+    listed = snapshots.select(*commit, F.explode(
+        F.from_json(F.try_element_at("summary", F.lit("source_paths")), "array<string>")).alias("source_path"))
+    return single.unionByName(listed).where(F.col("source_path").isNotNull() & (F.col("source_path") != ""))
+
+
+def with_expiry(snapshots: DataFrame, as_of: dt.datetime, days: int = KEPT_DAYS, latest: int = KEPT_COMMITS) -> DataFrame:
+    """Commits with ``expired``: whether they are over ``days`` old and not among the ``latest`` of their table."""
+    by_time = Window.partitionBy("table_name").orderBy(F.desc("committed_at"), F.desc("snapshot_id"))
+    # Only ids and times are ranked; a table's long history is cut to its latest commits before the shuffle.
+    recent = snapshots.select("snapshot_id", "table_name", "committed_at").distinct().withColumn(
+        "n", F.row_number().over(by_time)).where(F.col("n") <= latest).select("snapshot_id", F.lit(True).alias("recent"))
+    is_old = F.col("committed_at") < F.lit(as_of - dt.timedelta(days=days)).cast("timestamp_ntz")
+    return snapshots.join(recent, "snapshot_id", "left").withColumn(
+        "expired", F.coalesce(is_old, F.lit(False)) & F.col("recent").isNull()).select(*snapshots.columns, "expired")
+
+
+def expired_commits(snapshots: DataFrame) -> DataFrame:
+    """Each expired commit with the paths that no kept commit of its table records, from ``with_expiry`` rows."""
+    expired, kept = snapshots.where("expired"), snapshots.where("NOT expired")
+    lost = recorded_sources(expired).join(recorded_sources(kept), ["table_name", "source_path"], "left_anti").groupBy(
+        "snapshot_id").agg(F.array_sort(F.collect_set("source_path")).alias("lost_paths"))
+    return expired.select("snapshot_id", "table_name", "committed_at").distinct().join(lost, "snapshot_id", "left").select(
+        "snapshot_id", "table_name", "committed_at",
+        F.coalesce("lost_paths", F.array().cast("array<string>")).alias("lost_paths"))
 
 
 def lineage_sources(load_log: DataFrame, market_type: str = "cash") -> DataFrame:

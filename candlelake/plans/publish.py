@@ -13,6 +13,7 @@ from candlelake.operators import uploads as U
 from candlelake.plans.control import TYPED_CONTROL_CTES, classified, committed_cash, reconcile_input
 from candlelake.plans.inputs import Inputs, fresh_lake
 from candlelake.schemas import CASH_COLUMNS
+from candlelake.session import materialize, work_dir
 from candlelake.sinks import changes
 from candlelake.sinks import logs as L
 from candlelake.sinks import staging as G
@@ -43,6 +44,22 @@ def committed_sources(spark: SparkSession, data_dir: str, table_name: str = U.CA
     return U.committed_sources(Inputs(spark, data_dir).snapshots, table_name)
 
 
+def expire_snapshots(spark: SparkSession, data_dir: str, lake: str | None = None,
+                     as_of: dt.datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Drop old commits from the candle tables' history, and return them with the source paths only they recorded.
+
+    Those paths go to the lake's load log first, where later loads look for committed files. Only then is the history
+    without the expired commits written, as ``tables/snapshot_summaries`` of the lake. A run cut short between both
+    steps can be repeated: paths in the log twice count once.
+    """
+    lake = lake or fresh_lake(spark, data_dir)
+    commits = materialize(U.with_expiry(Inputs(spark, data_dir).snapshots, as_of), f"{work_dir(spark, lake)}/commits")
+    expired = materialize(U.expired_commits(commits), f"{work_dir(spark, lake)}/expired")
+    L.append_expired_sources(expired, lake, as_of)
+    materialize(commits.where("NOT expired").drop("expired"), f"{lake}/tables/snapshot_summaries")
+    return expired
+
+
 def classify_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetched file: missing, uploaded, empty, committed or pending."""
     return classified(Inputs(spark, data_dir))
@@ -203,6 +220,34 @@ SELECT DISTINCT p AS source_path FROM (SELECT p FROM single UNION ALL SELECT p F
 WHERE p IS NOT NULL AND p <> ''
 """
 
+EXPIRE_SNAPSHOTS_SQL = """
+WITH ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY committed_at DESC, snapshot_id DESC) AS n
+    FROM (SELECT DISTINCT snapshot_id, table_name, committed_at FROM snapshot_summaries)
+),
+expired AS (
+    SELECT snapshot_id, table_name, committed_at FROM ranked
+    WHERE n > 10 AND committed_at < TIMESTAMP '2025-07-01 06:00:00' - INTERVAL 30 DAY
+),
+lists AS (
+    SELECT snapshot_id, table_name, summary['source_paths'] AS v FROM snapshot_summaries
+    WHERE json_valid(summary['source_paths']) AND json_type(summary['source_paths']) = 'ARRAY'
+),
+recorded AS (
+    SELECT snapshot_id, table_name, summary['source_path'] AS path FROM snapshot_summaries
+    UNION ALL SELECT snapshot_id, table_name, unnest(from_json(v, '["VARCHAR"]')) FROM lists
+),
+lost AS (
+    SELECT r.snapshot_id, list_sort(list(DISTINCT r.path)) AS lost_paths FROM recorded r
+    WHERE r.path <> '' AND r.snapshot_id IN (SELECT snapshot_id FROM expired)
+      AND NOT EXISTS (SELECT 1 FROM recorded k WHERE k.table_name = r.table_name AND k.path = r.path
+                      AND k.snapshot_id NOT IN (SELECT snapshot_id FROM expired))
+    GROUP BY r.snapshot_id
+)
+SELECT snapshot_id, table_name, committed_at, coalesce(lost_paths, []) AS lost_paths
+FROM expired LEFT JOIN lost USING (snapshot_id)
+"""
+
 SYNCED_ROW_COUNTS_SQL = """
 WITH files AS (SELECT DISTINCT nse_symbol, unnest(fetched_files) AS path FROM sync_manifests),
 counts AS (SELECT source_path, count(*) AS n FROM cash_candles GROUP BY source_path),

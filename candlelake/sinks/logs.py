@@ -35,6 +35,14 @@ def append_load_log(lineage: DataFrame, lake: str, market_type: str, loaded_at:
     load_log_rows(lineage, market_type, loaded_at).write.mode("append").parquet(load_log_path(lake))
 
 
+def append_expired_sources(expired: DataFrame, lake: str, loaded_at: dt.datetime) -> None:
+    """Log the ``lost_paths`` of expired commits, so that their files still count as committed."""
+    known = {"source_paths": F.to_json("lost_paths"), "write_mode": F.lit("expired"), "file_count": F.size("lost_paths"),
+             "market_type": F.regexp_extract("table_name", r"^[^.]*", 0), "loaded_at": F.lit(loaded_at)}
+    columns = [known.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in struct_of(LOAD_LOG_DDL)]
+    expired.where(F.size("lost_paths") > 0).select(*columns).write.mode("append").parquet(load_log_path(lake))
+
+
 def read_load_log(spark: SparkSession, lake: str) -> DataFrame:
     return read_or_empty(spark, load_log_path(lake), LOAD_LOG_DDL)
 

@@ -62,6 +62,7 @@ CASES = {
     "continuous_futures": (bars.continuous_futures, bars.CONTINUOUS_FUTURES_SQL),
     "daily_bars": (bars.daily_bars, bars.DAILY_BARS_SQL),
     "futures_basis": (bars.futures_basis, bars.FUTURES_BASIS_SQL),
+    "expire_snapshots": (publish.expire_snapshots, publish.EXPIRE_SNAPSHOTS_SQL),
     "max_pain": (options.max_pain, options.MAX_PAIN_SQL),
     "suspect_candles": (options.suspect_candles, options.SUSPECT_CANDLES_SQL),
 }
