@@ -255,7 +255,8 @@ def wrappers(pages: DataFrame) -> DataFrame:
         F.col("order").alias("part"))
     while True:
         own = own.withColumn("n", F.ceil(F.col("n") / PAGES_A_GROUP)).withColumn("part", F.expr("pmod(part, n)"))
-        found = own.groupBy("host", "part").applyInPandas(align, WRAPPER)
+        # Dealt by part too: after the join, a host's parts would otherwise all stay in one task.
+        found = own.repartition("host", "part").groupBy("host", "part").applyInPandas(align, WRAPPER)
         most = -(-most // PAGES_A_GROUP)
         if most <= 1:
             return found.drop("part")
