@@ -1,18 +1,24 @@
 """Personal data and credentials in text, by patterns and a semi-Markov conditional random field.
 
-Emails, IP addresses, card and phone numbers have fixed patterns. Credentials don't: the field cuts the text around
-words with digits into segments and gives each a kind, weighing whole segments, and takes the best cut altogether.
-It learns from found patterns and from typical credentials, and adds the credentials it finds elsewhere.
+Emails, IP addresses, card and phone numbers have fixed patterns. Credentials don't: the field cuts the whole text into
+segments and gives each a kind, weighing whole segments, and takes the best cut altogether. It learns from found patterns
+and from typical credentials, and adds the credentials it finds elsewhere.
+
+Most segments can't be in the best cut, whatever stands beside them: bounds of the learned weights tell it of all words
+without digits, secret names or pattern matches, and scores of others. The cut is only searched for where segments are
+left; the outcome is that of a search through all words.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -21,7 +27,10 @@ LABELS = ("", *KINDS, CREDENTIAL)
 MOST_WORDS = 4  # of one segment
 SAMPLE_WINDOWS = 1_500
 LONGEST_WINDOW = 2_000  # characters of a training window
+PLAIN_WORDS = 8  # of a training window without anything known
+BLOCK = 50_000  # words scored at once
 EPOCHS = 12
+SPACE, DIGIT_CHAR, UPPER, LETTER, EDGE, SIGN, QUOTE = (1 << k for k in range(7))
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -29,7 +38,6 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-WORD = re.compile(r"\S+")
 # What typical credentials look like: a named secret with its value, and access keys of fixed form.
 TYPICAL = re.compile(r"""\b(?:password|passwd|secret|token|api_?key)\s*[=:]\s*["']?[A-Za-z0-9+/_-]{8,}["']?|\b[A-Z]{4}[0-9A-Z]{16}\b""")
 NAMED = re.compile(r"pass|secret|token|key|auth|pwd", re.I)
@@ -83,20 +91,25 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], LABELS.index(s[2])))
 
 
-def windows(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Places of words around those with digits; elsewhere nothing can start or end. Close ones share a window."""
-    if not DIGIT.search(text):
-        return
-    words = [m.span() for m in WORD.finditer(text)]
-    marked = [k for k, (a, b) in enumerate(words) if DIGIT.search(text, a, b)]
-    start = end = -1
-    for k in marked:
-        if start >= 0 and k - 2 > end:
-            yield words[start:end + 1]
-            start = -1
-        start, end = (max(0, k - 2) if start < 0 else start), k
-    if start >= 0:
-        yield words[start:end + 1]
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """What each character is, as a sum of kinds; there are no letters or digits after the listed ones."""
+    table = np.zeros(0x110000, np.uint8)
+    for code in range(0x32400):
+        char = chr(code)
+        table[code] = (SPACE * char.isspace() + DIGIT_CHAR * char.isdigit() + UPPER * char.isupper() + LETTER * char.isalpha()
+                       + EDGE * (char in EDGES) + SIGN * (char in "=:") + QUOTE * (char in "\"'"))
+    return table
+
+
+def kinds_of(text: str) -> np.ndarray:
+    return character_kinds()[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+
+
+def words_of(text: str) -> np.ndarray:
+    """Start and end of every word."""
+    apart = np.concatenate([[True], kinds_of(text) & SPACE > 0, [True]])
+    return np.flatnonzero(apart[1:] != apart[:-1]).reshape(-1, 2)
 
 
 def core(text: str, start: int, end: int) -> tuple[int, int]:
@@ -108,31 +121,51 @@ def core(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def span_features(text: str, start: int, end: int, n_words: int) -> list[float]:
-    """What describes a whole segment: its form, its characters and whether it fits a pattern as a whole."""
-    start, end = core(text, start, end)
-    own = text[start:end]
-    n = max(1, len(own))
-    digits, upper = sum(map(str.isdigit, own)), sum(map(str.isupper, own))
-    letters = sum(map(str.isalpha, own))
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(own, own[1:]))
-    fits = {kind for a, b, kind in pattern_spans(own) if (a, b) == (0, len(own))} if n <= 320 else set()
-    named = bool(NAMED.search(own[:20]))
-    value = re.split(r"[=:\s\"']+", own.strip("\"'"))[-1]
-    return [1.0, *(float(kind in fits) for kind in KINDS), float(named and ("=" in own or ":" in own)), float(named),
-            digits / n, upper / n, letters / n, changes / n, float(len(value) >= 16 and digits > 0 and letters > 0),
-            float(digits > 0), float(digits > 0 and letters > 0 and len(value) >= 8), float(n_words - 1), min(n, 60) / 60]
-
+N_FEATURES = 18
+LENGTH = 14  # the feature that counts further words
+RANGED = (8, 9, 15, 16)  # features between 0 and 1 that words without digits, names and matches can have
 
-N_FEATURES = len(span_features("", 0, 0, 1))
 
+def segment_features(text: str, words: np.ndarray, spans: list[Span]) -> np.ndarray:
+    """Features of the segment of ``l + 1`` words that ends with word ``k``, at ``[k, l]``.
 
-def segment_features(text: str, words: list[tuple[int, int]]) -> np.ndarray:
-    """Features of the segment of ``l + 1`` words that ends with word ``k``, at ``[k, l]``."""
+    They describe a whole segment: its form, its characters and whether it is one of the pattern matches in ``spans``.
+    """
     out = np.zeros((len(words), MOST_WORDS, N_FEATURES))
-    for k in range(len(words)):
-        for length in range(min(MOST_WORDS, k + 1)):
-            out[k, length] = span_features(text, words[k - length][0], words[k][1], length + 1)
+    if not len(words):
+        return out
+    first, own = int(words[0, 0]), text[words[0, 0]:words[-1, 1]]
+    kinds, places = kinds_of(own), np.arange(len(own))
+    is_digit = kinds & DIGIT_CHAR > 0
+    inner, parting = kinds & (EDGE | SPACE) == 0, kinds & (SIGN | SPACE | QUOTE) > 0
+    next_inner = np.minimum.accumulate(np.where(inner, places, len(own))[::-1])[::-1]
+    after_inner, after_parting, after_unquoted = (
+        np.maximum.accumulate(np.where(mask, places + 1, 0)) for mask in (inner, parting, kinds & QUOTE == 0))
+    sums = [np.concatenate([[0], np.cumsum(mask)]) for mask in (
+        is_digit, kinds & UPPER > 0, kinds & LETTER > 0, kinds & SIGN > 0, np.append(is_digit[1:] != is_digit[:-1], False))]
+    names = np.array([m.span() for m in NAMED.finditer(own)] + [(len(own) + 1, len(own) + 21)])
+    cores = np.zeros((len(words), MOST_WORDS, 2), np.int64)
+    for length in range(min(MOST_WORDS, len(words))):
+        ends = words[length:, 1] - first
+        start = np.minimum(next_inner[words[:len(words) - length, 0] - first], ends)
+        end = np.maximum(after_inner[ends - 1], start)
+        cores[length:, length] = np.stack([start, end], 1) + first
+        n = np.maximum(end - start, 1)
+        digits, upper, letters, signs = (total[end] - total[start] for total in sums[:4])
+        changes = sums[4][np.maximum(end - 1, start)] - sums[4][start]
+        named = names[np.searchsorted(names[:, 0], start), 1] <= np.minimum(start + 20, end)
+        value_end = np.maximum(after_unquoted[end - 1], start)
+        value = value_end - np.maximum(after_parting[value_end - 1], start)
+        mixed = (digits > 0) & (letters > 0)
+        out[length:, length] = np.stack([
+            np.ones(len(n)), *np.zeros((len(KINDS), len(n))), named & (signs > 0), named, digits / n, upper / n, letters / n,
+            changes / n, mixed & (value >= 16), digits > 0, mixed & (value >= 8), np.full(len(n), length),
+            np.minimum(n, 60) / 60, value >= 8, named & (signs > 0) & (value >= 8)], 1)
+    for start, end, kind in spans:
+        if first <= start and end <= words[-1, 1]:
+            k, last = np.searchsorted(words[:, 0], (start, end - 1), "right") - 1
+            if last - k < MOST_WORDS and tuple(cores[last, last - k]) == (start, end):
+                out[last, last - k, LABELS.index(kind)] = 1
     return out
 
 
@@ -145,6 +178,24 @@ def _scores(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return scores
 
 
+def undecided(scores: np.ndarray, follow: np.ndarray) -> np.ndarray:
+    """Whether each word lies in a segment that could be an entity in the best cut.
+
+    A segment can't if leaving its words outside of entities is better beside any labels.
+    """
+    plain = np.concatenate([[0], np.cumsum(scores[:, 0, 0])])
+    before = np.maximum(0, (follow - follow[:, :1]).max(axis=0))
+    after = np.maximum(0, (follow - follow[:1]).max(axis=1))
+    found = np.zeros(len(scores) + 1, int)
+    for length in range(min(MOST_WORDS, len(scores))):
+        instead = plain[length + 1:] - plain[:len(scores) - length] + length * follow[0, 0]
+        best = (scores[length:, length, 1:] + before[1:] + after[1:]).max(axis=1)
+        starts = np.flatnonzero(best - instead > -1e-6)
+        found[starts] += 1
+        found[starts + length + 1] -= 1
+    return np.cumsum(found)[:-1] > 0
+
+
 def _log_sum(x: np.ndarray, axis=None) -> np.ndarray:
     top = np.max(x, axis=axis, keepdims=True)
     top = np.where(np.isfinite(top), top, 0)
@@ -202,9 +253,33 @@ def best_cut(scores: np.ndarray, follow: np.ndarray) -> list[tuple[int, int, int
     return found[::-1]
 
 
-def known_cut(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
+def plain_words_decided(model: tuple[np.ndarray, np.ndarray]) -> bool:
+    """Whether words without digits, secret names and pattern matches can't make up an entity, by bounds of their scores."""
+    weights, follow = model
+    beside = np.maximum(0, (follow - follow[:, :1]).max(axis=0)) + np.maximum(0, (follow - follow[:1]).max(axis=1))
+    most = (weights[:, 0] + np.maximum(weights[:, RANGED], 0).sum(axis=1) + beside)[1:]
+    least = weights[0, 0] + np.minimum(weights[0, RANGED], 0).sum()
+    return all((most + k * weights[1:, LENGTH]).max() < (k + 1) * least + k * follow[0, 0] for k in range(MOST_WORDS))
+
+
+def open_blocks(text: str, words: np.ndarray, taken: list[Span]) -> Iterator[tuple[int, int]]:
+    """First and last but one of the words around all that have a digit, a secret name or a pattern match."""
+    marks = np.concatenate([np.flatnonzero(kinds_of(text) & DIGIT_CHAR), [m.start() for m in NAMED.finditer(text)],
+                            *(np.arange(start, end) for start, end, _ in taken)]).astype(np.int64)
+    marked = np.unique(np.searchsorted(words[:, 0], marks, "right") - 1)
+    apart = np.flatnonzero(np.diff(marked) >= 2 * MOST_WORDS)
+    for start, end in zip(marked[np.append(0, apart + 1)], marked[np.append(apart, -1)]) if len(marked) else ():
+        yield max(0, start - MOST_WORDS + 1), min(len(words), end + MOST_WORDS)
+
+
+def known_spans(text: str) -> list[Span]:
+    """Typical credentials and pattern matches."""
+    return [(m.start(), m.end(), CREDENTIAL) for m in TYPICAL.finditer(text)] + pattern_spans(text)
+
+
+def known_cut(text: str, words: np.ndarray) -> list[tuple[int, int, int]]:
     """The right cut of a training window, by patterns and typical credentials."""
-    spans = [(m.start(), m.end(), CREDENTIAL) for m in TYPICAL.finditer(text)] + pattern_spans(text)
+    spans = known_spans(text)
     found, k = [], 0
     while k < len(words):
         last, label = k, 0
@@ -224,8 +299,8 @@ def train(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     steps_w, steps_f = np.full_like(weights, 1e-2), np.full_like(follow, 1e-2)
     known = []
     for text in texts:
-        words = [m.span() for m in WORD.finditer(text)]
-        features = segment_features(text, words)
+        words = words_of(text)
+        features = segment_features(text, words, pattern_spans(text))
         want_w, want_f, last = np.zeros_like(weights), np.zeros_like(follow), None
         for first, end, label in known_cut(text, words):
             want_w[label] += features[end, end - first]
@@ -245,27 +320,53 @@ def train(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return weights, follow
 
 
+def training_windows(text: str) -> Iterator[tuple[str, str]]:
+    """Kind and text of each known entity with two words on both sides, and one stretch of words from anywhere."""
+    words = words_of(text)
+    if not len(words):
+        return
+    places = [(*(np.searchsorted(words[:, 0], (start, end - 1), "right") - 1), kind) for start, end, kind in known_spans(text)]
+    anywhere = zlib.crc32(text.encode("utf-8", "replace")) % len(words)
+    for first, last, kind in [(k - 2, j + 2, kind) for k, j, kind in places] + [(anywhere, anywhere + PLAIN_WORDS - 1, "")]:
+        start, end = words[max(first, 0), 0], words[min(last, len(words) - 1), 1]
+        if end - start <= LONGEST_WINDOW:
+            yield kind, text[start:end]
+
+
 def learn(docs: DataFrame, most: int = SAMPLE_WINDOWS) -> tuple[np.ndarray, np.ndarray]:
-    """A field trained on at most ``most`` windows of the documents, chosen by their hash."""
-    @F.pandas_udf("array<string>")
+    """A field trained on at most ``most`` windows of the documents: as many of each kind, chosen by their hash."""
+    @F.pandas_udf("array<struct<kind: string, window: string>>")
     def cut_out(texts: pd.Series) -> pd.Series:
-        return pd.Series([[t[w[0][0]:w[-1][1]] for w in windows(t or "") if w[-1][1] - w[0][0] <= LONGEST_WINDOW]
-                          for t in texts])
+        return pd.Series([[{"kind": kind, "window": window} for kind, window in training_windows(t or "")] for t in texts])
 
-    found = docs.select(F.explode(cut_out("text")).alias("window"))
-    return train([r["window"] for r in found.orderBy(F.xxhash64("window"), "window").limit(most).collect()])
+    found = docs.select(F.inline(cut_out("text")))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("window"), "window"))
+    chosen = found.withColumn("place", place).where(F.col("place") <= most // len(LABELS))
+    return train([r["window"] for r in chosen.orderBy("place", "kind").collect()])
 
 
-def credential_spans(text: str, model: tuple[np.ndarray, np.ndarray], taken: list[Span]) -> list[Span]:
-    """Credentials that the field finds and no pattern covers."""
+def credential_spans(text: str, model: tuple[np.ndarray, np.ndarray], taken: list[Span], decided: bool = False) -> list[Span]:
+    """Credentials that the field finds anywhere in a text and no pattern match in ``taken`` covers.
+
+    ``decided`` is what ``plain_words_decided`` says of the model; the outcome is the same without it.
+    """
     weights, follow = model
-    found = []
-    for words in windows(text):
-        for first, last, label in best_cut(_scores(segment_features(text, words), weights), follow):
+    words, found = words_of(text), []
+    open_words = np.zeros(len(words) + 2, bool)
+    for start, end in open_blocks(text, words, taken) if decided else [(0, len(words))]:
+        for block in range(start, end, BLOCK):
+            first = max(start, block - MOST_WORDS + 1)
+            part = words[first:min(end, block + BLOCK)]
+            scores = _scores(segment_features(text, part, taken), weights)
+            open_words[first + 1:first + 1 + len(part)] |= undecided(scores, follow)
+    edges = np.flatnonzero(open_words[1:] != open_words[:-1]).reshape(-1, 2)
+    for start, end in edges:
+        part = words[max(0, start - 1):end + 1]  # with the decided word on either side
+        for first, last, label in best_cut(_scores(segment_features(text, part, taken), weights), follow):
             if LABELS[label] == CREDENTIAL:
-                start, end = core(text, words[first][0], words[last][1])
-                if start < end and not any(a < end and b > start for a, b, _ in taken):
-                    found.append((start, end, CREDENTIAL))
+                a, b = core(text, int(part[first, 0]), int(part[last, 1]))
+                if a < b and not any(x < b and y > a for x, y, _ in taken):
+                    found.append((a, b, CREDENTIAL))
     return found
 
 
@@ -279,13 +380,15 @@ def find(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     A span is ``kind:start:end`` in characters, the end not included; lists are in order of start. Null counts as an
     empty text, which has no spans.
     """
+    decided = plain_words_decided(model)
+
     @F.pandas_udf("n array<long>, base string, spans string")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             text = text or ""
             base = pattern_spans(text)
-            every = sorted(base + credential_spans(text, model, base), key=lambda s: (s[0], LABELS.index(s[2])))
+            every = sorted(base + credential_spans(text, model, base, decided), key=lambda s: (s[0], LABELS.index(s[2])))
             kinds = [kind for _, _, kind in base]
             rows.append(([kinds.count(kind) for kind in KINDS], joined(base), joined(every)))
         return pd.DataFrame(rows, columns=["n", "base", "spans"])

@@ -43,6 +43,25 @@ def test_field_finds_credentials_and_leaves_the_rest(spark):
     assert personal_data.find(docs.where("false"), personal_data.train([])).count() == 0
 
 
+def test_credentials_without_digits_are_found_anywhere():
+    # Invented passwords among invented text.
+    texts = [f"some words {k} then password = {w} and more" for k, w in enumerate(["HorseBatteryStaple", "qwertyuiopas"] * 20)]
+    plain = ["It was late and the old house stood empty, so nobody went in.", "in 2024 we had 17 cats"] * 30
+    model = personal_data.train([*texts, *plain])
+    far = "nothing to see here " * 50
+    text = far + "my password = CorrectHorseBattery " + far
+    found = personal_data.credential_spans(text, model, [])
+    assert [text[a:b] for a, b, _ in found] == ["password = CorrectHorseBattery"]
+    for text in [*texts[:4], text, *plain[:2], *(t for t in TEXTS if t and len(t) < 100)]:
+        words, spans = personal_data.words_of(text), personal_data.pattern_spans(text)
+        scores = personal_data._scores(personal_data.segment_features(text, words, spans), model[0])
+        every = [(first, last) for first, last, label in personal_data.best_cut(scores, model[1]) if label == 5]
+        whole = [personal_data.core(text, words[first][0], words[last][1]) for first, last in every]
+        whole = [(a, b) for a, b in whole if not any(x < b and y > a for x, y, _ in spans)]
+        for decided in {False, personal_data.plain_words_decided(model)}:
+            assert [(a, b) for a, b, _ in personal_data.credential_spans(text, model, spans, decided)] == whole
+
+
 def test_best_cut_equals_all_cuts():
     rng = np.random.default_rng(1)
     scores = personal_data._scores(rng.normal(size=(5, 4, 3)), rng.normal(size=(3, 3)))
