@@ -6,11 +6,13 @@ import datetime as dt
 import glob
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from candlelake.operators import responses as R
 from candlelake.plans import market
-from candlelake.schemas import CASH_DDL
+from candlelake.schemas import CASH_DDL, struct_of
 from candlelake.sinks import staging as G
 from candlelake.sinks import tables as T
 from candlelake.sources.tables import read_table
@@ -38,6 +40,24 @@ def test_written_partitions_are_sorted(spark, sample_dir, lake):
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
 
 
+@pytest.mark.parametrize("spec", [T.OPTIONS, T.FUTURE], ids=lambda spec: spec.market_type)
+def test_only_later_writes_replace_partitions_one_by_one(spark, tmp_path, monkeypatch, spec):
+    modes, mode = [], DataFrameWriter.mode
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, name: modes.append(name) or mode(self, name))
+
+    def candles(days, close):
+        known = {"trade_date": F.expr("date'2026-01-01' + cast(id as int)"), "underlying": F.lit("A"), "close": F.lit(close)}
+        fields = struct_of(spec.ddl)
+        return spark.range(*days).select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+
+    path = str(tmp_path / "table")
+    T.write_table(candles((0, 3), 1.0), spec, path)
+    T.write_table(candles((2, 4), 2.0), spec, path)
+    assert [name for name in modes if name] == ["append", "overwrite"]
+    found = T.read_written(spark, spec, path).collect()
+    assert sorted((r["trade_date"].day, r["close"]) for r in found) == [(1, 1.0), (2, 1.0), (3, 2.0), (4, 2.0)]
+
+
 def test_replacing_symbol_days_keeps_other_days(spark):
     def candle(symbol, day, minute, close):
         t = dt.datetime.combine(day, dt.time(9, minute))
