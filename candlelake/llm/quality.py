@@ -1,80 +1,94 @@
 """Text quality from the perplexity of a character model with interpolated modified Kneser-Ney smoothing.
 
-Characters are folded into 64 symbols, so that whatever the corpus, there are at most 64^4 sequences of four. All
-trusted documents are counted in Spark; the counts of sequences, their contexts and their endings are joined into
-probabilities, order by order. The finished model has that bounded size and goes to every task, where whole documents
-are scored. A document passes if its perplexity stays within a quantile of the trusted documents' in its language.
+Every character stands for itself, whatever its script. All trusted documents are counted in Spark; the counts of
+sequences, their contexts and their endings are joined into probabilities, order by order. The model stays in tables that
+grow with the text. To score documents, the different sequences in each part of the input are joined with it, and the
+answers go to the tasks that hold that part's texts. A document passes if its perplexity stays within a quantile of the
+trusted documents' in its language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlelake.llm.tables import kept
+from candlelake.session import small_side
 
 ORDER = 4
-SYMBOLS = 64
+START = "\n" * (ORDER - 1)  # what stands before every text
+CHARACTERS = 0x110000
 QUANTILE = 0.995
-LINE, SPACE, STOP, COMMA, CALL, MARK, DIGIT, LOWER, UPPER = range(9)
-CHUNK = 1 << 20  # characters worked on at once
-
-
-@lru_cache(maxsize=1)
-def symbol_table() -> np.ndarray:
-    """Symbol of each character: a-z and A-Z apart, other characters by their kind."""
-    table = np.full(0x110000, MARK, np.uint8)
-    for code in range(0x3000):
-        char = chr(code)
-        if char.isalpha():
-            table[code] = UPPER if char.isupper() else LOWER
-        elif char.isspace():
-            table[code] = SPACE
-    table[0x3000:0xE000] = LOWER
-    table[[ord(c) for c in "\n.,!?0123456789"]] = [LINE, STOP, COMMA, CALL, CALL] + [DIGIT] * 10
-    for k in range(26):
-        table[ord("a") + k], table[ord("A") + k] = 9 + k, 35 + k
-    return table
-
-
-def sequences(text: str | None) -> Iterator[np.ndarray]:
-    """Numbers of the sequences of ``ORDER`` symbols that end at each character; a text starts after line breaks."""
-    codes = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
-    symbols = np.concatenate([np.full(ORDER - 1, LINE, np.uint8), symbol_table()[codes]])
-    for start in range(0, len(codes), CHUNK):
-        part = symbols[start:start + CHUNK + ORDER - 1].astype(np.int32)
-        found = np.zeros(len(part) - ORDER + 1, np.int32)
+CHUNK = 1 << 21  # characters worked on at once
+MOST_PACKED = 55_000  # so many different characters still fit into one number four at a time
+PARTS = 200  # of input that doesn't come from files
+
+
+def sequences(text: str) -> Iterator[tuple[list[str], np.ndarray]]:
+    """The different sequences of ``ORDER`` characters, and which of them ends at each character; in pieces."""
+    codes = np.frombuffer((START + text).encode("utf-32-le"), np.uint32)
+    start, size = 0, CHUNK
+    while start + ORDER <= len(codes):
+        part = codes[start:start + size + ORDER - 1]
+        present = np.zeros(CHARACTERS, bool)
+        present[part] = True
+        alphabet = np.flatnonzero(present).astype(np.uint32)
+        if len(alphabet) > MOST_PACKED:
+            size = MOST_PACKED - ORDER
+            continue
+        number = np.zeros(CHARACTERS, np.int64)
+        number[alphabet] = np.arange(len(alphabet))
+        symbols, n = number[part], len(part) - ORDER + 1
+        packed = np.zeros(n, np.int64)
         for k in range(ORDER):
-            found = found * SYMBOLS + part[k:k + len(found)]
-        yield found
+            packed = packed * len(alphabet) + symbols[k:k + n]
+        places, found = pd.factorize(packed)
+        letters = np.empty((len(found), ORDER), np.uint32)
+        for k in reversed(range(ORDER)):
+            found, last = np.divmod(found, len(alphabet))
+            letters[:, k] = alphabet[last]
+        joined = letters.tobytes().decode("utf-32-le")
+        yield [joined[i:i + ORDER] for i in range(0, len(joined), ORDER)], places
+        start += n
+
+
+def together(texts: list[str]) -> Iterator[tuple[str, np.ndarray]]:
+    """Texts joined into longer ones of about ``CHUNK`` characters, each after a start, and their lengths."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= CHUNK:
+            yield START.join(held), np.array([len(t) for t in held])
+            held, size = [], 0
+    if held:
+        yield START.join(held), np.array([len(t) for t in held])
 
 
 def sequence_counts(docs: DataFrame) -> DataFrame:
-    """``gram, n`` over all texts, summed up in every task before the shuffle."""
+    """``part, gram, n`` over all texts of each ``part``, summed up in every task before the shuffle."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
         for batch in batches:
-            for text in batch["text"]:
-                for found in sequences(text):
-                    held.append(found)
-                    size += len(found)
-                    if size >= CHUNK:
-                        yield _counted(held)
-                        held, size = [], 0
-        if held:
-            yield _counted(held)
-
-    return docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _counted(held: list[np.ndarray]) -> pd.DataFrame:
-    grams, n = np.unique(np.concatenate(held), return_counts=True)
-    return pd.DataFrame({"gram": grams.astype(np.int64), "n": n})
+            for part, rows in batch[batch["text"].str.len() > 0].groupby("part"):
+                for text, lengths in together(list(rows["text"])):
+                    # Sequences that end in the start of a later text belong to no text.
+                    ends = np.cumsum(lengths + len(START))[:-1]
+                    own = np.ones(len(text), bool)
+                    for k in range(1, ORDER):
+                        own[ends - k] = False
+                    at = 0
+                    for grams, places in sequences(text):
+                        n = np.bincount(places[own[at:at + len(places)]], minlength=len(grams))
+                        at += len(places)
+                        yield pd.DataFrame({"part": part, "gram": grams, "n": n})[n > 0]
+
+    counted = docs.select("part", "text").mapInPandas(count, "part long, gram string, n long")
+    return counted.groupBy("part", "gram").agg(F.sum("n").alias("n"))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -86,68 +100,114 @@ def _discounts(counts: DataFrame) -> list[float]:
     return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)]
 
 
-def probabilities(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """For orders 1 to ``ORDER``: ``(gram, p)`` of seen sequences and ``(context, rest)``, the share left to others.
+def train(trusted: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
+    """The model of all texts in ``trusted``.
 
-    The highest order uses counts; a lower one uses the number of different symbols seen before a sequence.
+    For orders 1 to ``ORDER``: ``(gram, p)`` of seen sequences and ``(context, rest)``, the share left to others.
+    The highest order uses counts; a lower one uses the number of different characters seen before a sequence.
     """
+    counts = sequence_counts(trusted.select(F.lit(0).cast("long").alias("part"), "text")).select("gram", "n")
     by_order = {ORDER: kept(counts)}
     for order in range(ORDER - 1, 0, -1):
-        by_order[order] = kept(by_order[order + 1].groupBy((F.col("gram") % SYMBOLS**order).alias("gram")).agg(
+        by_order[order] = kept(by_order[order + 1].groupBy(F.substring("gram", 2, order).alias("gram")).agg(
             F.count(F.lit(1)).alias("n")))
     found: list[tuple[DataFrame, DataFrame]] = []
     for order in range(1, ORDER + 1):
-        own = by_order[order].withColumn("context", F.floor(F.col("gram") / SYMBOLS))
+        own = by_order[order].withColumn("context", F.substring("gram", 1, order - 1))
         one, two, more = _discounts(own)
         off = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         contexts = kept(own.groupBy("context").agg(F.sum("n").alias("total"), F.sum(off).alias("off")).select(
             "context", "total", (F.col("off") / F.col("total")).alias("rest")))
-        joined = own.join(contexts, "context").withColumn("ending", F.col("gram") % SYMBOLS**(order - 1))
+        joined = own.join(contexts, "context").withColumn("ending", F.substring("gram", 2, order - 1))
         if found:
             joined = joined.join(found[-1][0].select(F.col("gram").alias("ending"), F.col("p").alias("lower")), "ending")
         else:
-            joined = joined.withColumn("lower", F.lit(1 / SYMBOLS))
+            joined = joined.withColumn("lower", F.lit(1 / CHARACTERS))
         p = (F.col("n") - off) / F.col("total") + F.col("rest") * F.col("lower")
         found.append((kept(joined.select("gram", p.alias("p"))), contexts.select("context", "rest")))
     return found
 
 
-def train(trusted: DataFrame) -> list[tuple[np.ndarray, ...]]:
-    """The model of all texts in ``trusted``: by order, the seen sequences and contexts with their values."""
-    model = []
-    for seen, contexts in probabilities(sequence_counts(trusted)):
-        grams, rests = seen.toPandas(), contexts.toPandas()  # at most 64^4 rows
-        model.append((grams["gram"].to_numpy(np.int32), grams["p"].to_numpy(np.float32),
-                      rests["context"].to_numpy(np.int32), rests["rest"].to_numpy(np.float32)))
-    return model
+def likelihoods(asked: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``gram, p`` for every different ``gram`` asked for: how likely its last character is after the others."""
+    found = asked.select("gram").distinct().withColumn("p", F.lit(1 / CHARACTERS))
+    for order, (seen, contexts) in enumerate(model, 1):
+        found = found.withColumn("ending", F.substring("gram", ORDER - order + 1, order)).withColumn(
+            "context", F.substring("gram", ORDER - order + 1, order - 1))
+        found = found.join(seen.select(F.col("gram").alias("ending"), F.col("p").alias("known")), "ending", "left").join(
+            contexts, "context", "left")
+        found = found.select("gram", F.coalesce("known", F.coalesce("rest", F.lit(1.0)) * F.col("p")).alias("p"))
+    return found
+
+
+def input_part() -> Column:
+    """Which part of the input a row comes from: a piece of a file, or else one of ``PARTS`` by its id."""
+    by_id = F.when(F.input_file_name() == "", F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).otherwise(0)
+    return F.xxhash64(F.input_file_name(), F.input_file_block_start(), by_id)
+
 
+@contextmanager
+def same_pieces(spark: SparkSession) -> Iterator[None]:
+    """Files are cut into the same pieces in every scan, also when executors come or go in between."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, before or str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
-def log_table(model: list[tuple[np.ndarray, ...]]) -> np.ndarray:
-    """Logarithm of the last symbol's probability for every possible sequence."""
-    full = np.full(1, 1 / SYMBOLS, np.float32)
-    for order, (grams, p, contexts, rests) in enumerate(model, 1):
-        rest = np.ones(SYMBOLS**(order - 1), np.float32)
-        rest[contexts] = rests
-        lower = np.full(SYMBOLS, 1 / SYMBOLS, np.float32) if order == 1 else full
-        full = (rest.reshape(SYMBOLS if order > 1 else 1, -1)[:, :, None]
-                * lower.reshape(1, -1, SYMBOLS)).reshape(-1)
-        full[grams] = p
-    return np.log(full)
 
+def perplexities(docs: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """``doc_id, lang, perplexity`` per character of whole texts; null for null and empty ones."""
+    # Ids travel as text: beside rows without an id, pandas would round long numbers.
+    own = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "lang", "text", input_part().alias("part"))
+    with same_pieces(docs.sparkSession):
+        asked = kept(sequence_counts(own).select("part", "gram"))
+        scored = kept(_with_answers(own, asked, model))
+    return scored.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
-def perplexity(text: Column, model: list[tuple[np.ndarray, ...]], spark) -> Column:
-    """Perplexity per character of whole texts; null for null and empty ones."""
-    sent = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        logs = log_table(sent.value)
-        for texts in batches:
-            yield pd.Series([
-                np.exp(-sum(float(logs[s].sum(dtype=np.float64)) for s in sequences(t)) / len(t)) if t else None
-                for t in texts], dtype="float64")
+def _with_answers(own: DataFrame, asked: DataFrame, model: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
+    answers = asked.join(likelihoods(asked, model), "gram").select("part", "gram", F.log("p").alias("log_p"))
+    # Every part's answers come before its texts.
+    rows = answers.unionByName(own, allowMissingColumns=True).repartition("part").sortWithinPartitions(
+        "part", F.col("gram").isNull())
 
-    return of(text)
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, held, logs = None, [], None
+        for batch in batches:
+            for key, some in batch.groupby("part"):
+                if key != part:
+                    part, held, logs = key, [], None
+                is_text = some["gram"].isna()
+                if not is_text.all():
+                    held.append(some.loc[~is_text, ["gram", "log_p"]])
+                if is_text.any():
+                    if logs is None:
+                        logs = pd.concat(held).set_index("gram")["log_p"] if held else pd.Series(dtype="float64")
+                    texts = some[is_text]
+                    yield pd.DataFrame({"doc_id": texts["doc_id"], "lang": texts["lang"],
+                                        "perplexity": _scored(list(texts["text"]), logs)})
+
+    return rows.mapInPandas(score, "doc_id string, lang string, perplexity double")
+
+
+def _scored(texts: list[str | None], logs: pd.Series) -> np.ndarray:
+    full = [k for k, text in enumerate(texts) if text]
+    found, at = np.full(len(texts), np.nan), 0
+    for joined, lengths in together([texts[k] for k in full]):
+        each = np.concatenate([logs.reindex(grams).to_numpy()[places] for grams, places in sequences(joined)])
+        starts = np.cumsum(lengths + len(START)) - lengths - len(START)
+        for start, length in zip(starts, lengths):
+            found[full[at]] = np.exp(-each[start:start + length].mean())
+            if np.isnan(found[full[at]]):
+                raise ValueError("the documents changed while they were scored")
+            at += 1
+    return found
 
 
 def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE) -> DataFrame:
@@ -158,9 +218,8 @@ def judged(docs: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE)
     """
     trusted_ids = kept(trusted_ids.where("doc_id is not null").select("doc_id").distinct())
     own = docs.select("doc_id", "text", "lang")
-    # Merged in order at any size: a broadcast of the ids would stop being possible as the corpus grows.
-    model = train(own.join(trusted_ids.hint("merge"), "doc_id", "left_semi"))
-    scores = kept(own.select("doc_id", "lang", perplexity(F.col("text"), model, docs.sparkSession).alias("perplexity")))
+    model = train(own.join(small_side(trusted_ids), "doc_id", "left_semi"))
+    scores = perplexities(own, model)
     trusted = kept(scores.join(trusted_ids, "doc_id", "left_semi"))
     limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000))
     overall = trusted.agg(limit).first()[0]

@@ -238,9 +238,27 @@ def test_perplexity_model_is_a_distribution_and_finds_junk(spark):
     texts = [prose(k, 120) for k in range(80)] + ["#@! %%% 99 ~~ " * 20, "QZXJ VVKQ " * 30, None, ""]
     docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") % 2 == 0, "en"))
     trusted = docs.where("doc_id < 70").select("doc_id")
-    table = np.exp(quality.log_table(quality.train(docs.join(trusted, "doc_id"))).astype(float))
-    assert np.allclose(table.reshape(-1, quality.SYMBOLS).sum(1), 1, atol=1e-3)
+    model = quality.train(docs.join(trusted, "doc_id"))
+    seen, contexts = model[0][0].select("gram"), model[-1][1].select("context")
+    others = quality.CHARACTERS - seen.count()  # all as likely as any one of them
+    endings = seen.withColumn("n", F.lit(1)).union(spark.createDataFrame([("\u0416", others)], "gram string, n int"))
+    every = contexts.union(spark.createDataFrame([("\u0416zz",)], "context string")).crossJoin(endings).select(
+        "context", "n", F.concat("context", "gram").alias("gram"))
+    sums = every.join(quality.likelihoods(every, model), "gram").groupBy("context").agg(F.sum(F.col("n") * F.col("p"))).collect()
+    assert len(sums) == contexts.count() + 1 and np.allclose([total for _, total in sums], 1, atol=1e-3)
     found = {r["doc_id"]: r for r in quality.judged(docs, trusted).collect()}
     assert sum(found[k]["passes"] for k in range(70, 80)) >= 8
     assert not any(found[k]["passes"] for k in range(80, 84)) and found[82]["perplexity"] is None
     assert quality.judged(docs.where("false"), trusted).count() == 0
+
+
+def test_shuffled_letters_of_any_script_are_less_likely(spark):
+    words = "берёза кедр роща остров берег ветер голос дорога камень север".split()  # made-up sentences
+    own = random.Random(5)
+    texts = [" ".join(own.choices(words, k=100)) for _ in range(40)]
+    texts += ["".join(own.sample(text, len(text))) for text in texts[30:]]
+    docs = documents(spark, texts, [2**60 + k for k in range(50)]).withColumn("lang", F.lit("ru"))
+    found = quality.judged(docs, docs.where(F.col("doc_id") < 2**60 + 30).select("doc_id")).collect()
+    assert len(found) == 50
+    scores = {r["doc_id"] - 2**60: r["perplexity"] for r in found}
+    assert min(scores[k] for k in range(40, 50)) > 3 * max(scores[k] for k in range(40))
