@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -58,6 +59,16 @@ def test_only_later_writes_replace_partitions_one_by_one(spark, tmp_path, monkey
     assert sorted((r["trade_date"].day, r["close"]) for r in found) == [(1, 1.0), (2, 1.0), (3, 2.0), (4, 2.0)]
 
 
+def test_many_small_partitions_are_written_by_several_tasks(spark, tmp_path):
+    known = {"trade_date": F.expr("date'2026-01-01' + cast(id as int)"), "underlying": F.lit("A"), "close": F.lit(1.0)}
+    fields = struct_of(T.FUTURE.ddl)
+    candles = spark.range(96).select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+    T.write_table(candles, T.FUTURE, str(tmp_path / "table"))
+    files = [os.path.basename(f) for f in glob.glob(f"{tmp_path}/table/*/*/*/*.parquet")]
+    by_task = Counter(name.split("-")[1] for name in files)
+    assert len(files) == 96 and len(by_task) > 4 and max(by_task.values()) < 48
+
+
 def test_replacing_symbol_days_keeps_other_days(spark):
     def candle(symbol, day, minute, close):
         t = dt.datetime.combine(day, dt.time(9, minute))
