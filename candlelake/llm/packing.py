@@ -8,9 +8,7 @@ underfull sequences. What is left in underfull sequences is dealt and packed aga
 from __future__ import annotations
 
 import base64
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,51 +23,29 @@ from candlelake.llm.tables import kept
 
 SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 1024
-CACHED_WORDS = 150_000
 # How byte-level tokenizers of this family split a text before merging bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space before another white space or the end: there the text can't be cut into words at each space.
-LOOSE_SPACE = re.compile(r" (?:\s|$)")
 PIECE_DDL = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
-class WordIds(dict):
-    """Token ids, as little-endian 32-bit bytes, of words with the space before them.
-
-    The first ``CACHED_WORDS`` words met are remembered; these hold the frequent ones.
-    """
+class TextIds:
+    """Token ids of whole texts, as little-endian 32-bit bytes."""
 
     def __init__(self, tokenizer: tiktoken.Encoding):
         self.tokenizer = tokenizer
-        self.marks = tuple(tokenizer.special_tokens_set)
-
-    def ids(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode_ordinary(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        found = self.ids(" " + word)
-        if len(self) < CACHED_WORDS:
-            self[word] = found
-        return found
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text. A byte-level vocabulary never joins a space to what stands before it."""
-        if any(mark in text for mark in self.marks):
-            return array("I", self.tokenizer.encode(text, allowed_special="all")).tobytes()
-        if LOOSE_SPACE.search(text):
-            return self.ids(text)
-        first, *words = text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, words))
+        return self.tokenizer.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
 @lru_cache(maxsize=1)
-def word_ids(ranks: str, marks: tuple[tuple[str, int], ...] = ()) -> WordIds:
+def word_ids(ranks: str, marks: tuple[tuple[str, int], ...] = ()) -> TextIds:
     """A byte-level tokenizer from the text of its rank file: a token in base64 and its id on each line.
 
     ``marks`` are texts with an id of their own, such as the end of a text, wherever they stand.
     """
     by_token = {base64.b64decode(token): int(i) for token, i in map(str.split, ranks.splitlines())}
-    return WordIds(tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=by_token, special_tokens=dict(marks)))
+    return TextIds(tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=by_token, special_tokens=dict(marks)))
 
 
 def cut(n_tokens: int, most: int) -> Iterator[tuple[int, int]]:
@@ -157,30 +133,30 @@ def _give(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, source: int, mo
     own = own[np.argsort(-sizes[own])]
     others = np.flatnonzero(room[bins] > 0)
     gaps, held = room[bins[others]], sizes[others]
-    for i in own:
-        size = sizes[i]
-        fits = np.flatnonzero(room >= size)
+    gain = sizes[own][:, None] - held  # a row for each piece of the source
+    gain = np.where((gain > 0) & (gain <= gaps), gain, 0)
+    helps = np.flatnonzero((sizes[own] <= room.max()) | gain.any(axis=1))
+    if len(helps):
+        i = own[helps[0]]
+        fits = np.flatnonzero(room >= sizes[i])
         if len(fits):
             _shift(bins, fill, sizes, i, fits[np.argmin(room[fits])], [])
-            return True
-        gain = size - held
-        gain = np.where((gain > 0) & (gain <= gaps), gain, 0)
-        if len(gain) and gain.max() > 0:
-            j = others[np.argmax(gain)]
+        else:
+            j = others[np.argmax(gain[helps[0]])]
             _shift(bins, fill, sizes, i, bins[j], [j])
-            return True
+        return True
     order = np.argsort(bins[others], kind="stable")
     near, its_bin = others[order], bins[others][order]
     for step in range(1, int(np.bincount(its_bin).max(initial=1))):  # pairs of pieces within one bin
-        one, two = near[:-step], near[step:]
-        same = its_bin[:-step] == its_bin[step:]
-        pair, gap = sizes[one] + sizes[two], room[its_bin[:-step]]
-        for i in own:
-            gain = np.where(same & (pair < sizes[i]) & (sizes[i] - pair <= gap), sizes[i] - pair, 0)
-            if len(gain) and gain.max() > 0:
-                k = int(np.argmax(gain))
-                _shift(bins, fill, sizes, i, bins[one[k]], [one[k], two[k]])
-                return True
+        at = np.flatnonzero(its_bin[:-step] == its_bin[step:])
+        one, two = near[at], near[at + step]
+        gain = sizes[own][:, None] - (sizes[one] + sizes[two])
+        gain = np.where((gain > 0) & (gain <= room[its_bin[at]]), gain, 0)
+        helps = np.flatnonzero(gain.any(axis=1))
+        if len(helps):
+            k = int(np.argmax(gain[helps[0]]))
+            _shift(bins, fill, sizes, own[helps[0]], its_bin[at[k]], [one[k], two[k]])
+            return True
     return False
 
 

@@ -41,6 +41,20 @@ def test_word_wise_ids_equal_the_tokenizers(tokenizer):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_a_text_is_tokenized_at_once(tokenizer, monkeypatch):
+    own = packing.word_ids(**tokenizer)
+    inner, used = own.tokenizer, []
+
+    class Counted:
+        def __getattr__(self, name):
+            used.append(name)
+            return getattr(inner, name)
+
+    monkeypatch.setattr(own, "tokenizer", Counted())
+    own.encode(" ".join(f"rare{k}word" for k in range(200)))
+    assert len(used) == 1
+
+
 def test_packing_places_every_token_once(spark, tokenizer):
     texts = [prose(k, k * 7 % 900) for k in range(60)] + [None, "", prose(99, 6000), prose(5, 35), prose(5, 35)]
     pieces = packing.tokenize(documents(spark, texts), **tokenizer, most=512)
