@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from candlelake.operators import responses as R
 from candlelake.plans import market
-from candlelake.schemas import CASH_DDL, struct_of
+from candlelake.schemas import CASH_DDL, INPUT_DDL, struct_of
+from candlelake.sinks import changes
 from candlelake.sinks import staging as G
 from candlelake.sinks import tables as T
 from candlelake.sources.tables import read_table
@@ -69,6 +70,25 @@ def test_many_small_partitions_are_written_by_several_tasks(spark, tmp_path):
     assert len(files) == 96 and len(by_task) > 4 and max(by_task.values()) < 48
 
 
+def test_loaded_table_is_read_by_no_more_tasks_than_needed(spark, tmp_path, lake, monkeypatch):
+    known = {"datetime": F.expr("timestamp_ntz'2026-01-01 09:15:00' + make_dt_interval(cast(id as int))"),
+             "stock_code": F.lit("A"), "expiry_date": F.expr("date'2026-03-26'"), "close": F.lit(1.0)}
+    fields = struct_of(INPUT_DDL["futures_lake"])
+    candles = spark.range(40).select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+    candles.write.parquet(f"{tmp_path}/futures_lake.parquet")
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # a task for each file
+    try:
+        loaded = market.load_futures_table(spark, str(tmp_path), lake)
+        assert loaded.rdd.getNumPartitions() == 4 * spark.sparkContext.defaultParallelism < 40
+        assert sorted(r["trade_date"] for r in loaded.collect()) == [dt.date(2026, 1, 1) + dt.timedelta(n) for n in range(40)]
+        monkeypatch.setattr(T, "TASK_ROWS", 2)  # as if the table were large
+        assert changes.in_few_tasks(T.read_written(spark, T.FUTURE, T.table_location(lake, T.FUTURE)), lake,
+                                    T.FUTURE).rdd.getNumPartitions() == 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+
+
 def test_replacing_symbol_days_keeps_other_days(spark):
     def candle(symbol, day, minute, close):
         t = dt.datetime.combine(day, dt.time(9, minute))
